@@ -21,7 +21,7 @@ def parse_day(c: Column) -> Column:
 
     Text that is not a valid day gives NULL instead of failing the job.
     """
-    return F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
 
 
 def days_between(end: Column, start: Column) -> Column:

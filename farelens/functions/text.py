@@ -26,6 +26,27 @@ def _make_fold_udf():
 
 
 _FOLD_UDF = None
+_ICU_AVAILABLE = None
+
+# ICU's static compatibility decomposition (NFKD when the flag is true).  ICU
+# ships with Spark for string collations, so the fold normally runs inside the
+# JVM as an ordinary expression; the pandas UDF is the fallback without it.
+ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+NON_ASCII_PATTERN = r"[^\x00-\x7F]"
+
+
+def _icu_available() -> bool:
+    global _ICU_AVAILABLE
+    if _ICU_AVAILABLE is None:
+        from pyspark.sql import SparkSession
+
+        spark = SparkSession.getActiveSession()
+        try:
+            spark._jvm.java.lang.Class.forName(ICU_NORMALIZER)
+            _ICU_AVAILABLE = True
+        except Exception:
+            _ICU_AVAILABLE = False
+    return _ICU_AVAILABLE
 
 
 def ascii_fold(c: Column) -> Column:
@@ -33,10 +54,17 @@ def ascii_fold(c: Column) -> Column:
 
     ``Malé`` gives ``Male``, the ligature ``ﬁ`` gives ``fi``, and letters with no
     decomposition such as ``ß`` or ``ł`` vanish.  NULL stays NULL.  Spark has no
-    Unicode normalisation expression, so this is the one vectorised pandas UDF
-    of the package.  Callers fold distinct values where they can, so the UDF
-    sees each spelling once rather than once per row.
+    normalisation function, so the decomposition calls ICU's static
+    ``Normalizer.decompose`` through ``reflect``, which keeps the work on the
+    JVM; without ICU a vectorised pandas UDF does the same.
     """
+    if _icu_available():
+        # ICU throws on NULL input, so NULL rows skip the call.
+        decomposed = F.when(
+            c.isNotNull(),
+            F.call_function("reflect", F.lit(ICU_NORMALIZER), F.lit("decompose"), c, F.lit(True)),
+        )
+        return F.regexp_replace(decomposed, NON_ASCII_PATTERN, "")
     global _FOLD_UDF
     if _FOLD_UDF is None:
         _FOLD_UDF = _make_fold_udf()
