@@ -38,11 +38,13 @@ NON_ASCII_PATTERN = r"[^\x00-\x7F]"
 def _icu_available() -> bool:
     global _ICU_AVAILABLE
     if _ICU_AVAILABLE is None:
-        from pyspark.sql import SparkSession
+        from pyspark import SparkContext
 
-        spark = SparkSession.getActiveSession()
+        sc = SparkContext._active_spark_context
+        if sc is None:
+            raise RuntimeError("ascii_fold needs a running Spark session")
         try:
-            spark._jvm.java.lang.Class.forName(ICU_NORMALIZER)
+            sc._jvm.java.lang.Class.forName(ICU_NORMALIZER)
             _ICU_AVAILABLE = True
         except Exception:
             _ICU_AVAILABLE = False

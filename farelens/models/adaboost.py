@@ -1,0 +1,271 @@
+"""AdaBoost.R2 (Drucker, 1997) over Spark ML regression trees.
+
+Spark ML has no AdaBoost, so this estimator runs the boosting rounds itself
+and leaves every tree fit to ``DecisionTreeRegressor`` with a weight column.
+Each round is one tree fit, one aggregate (largest error, weighted error and
+weight total) and one new weight column; the weights stay on the executors,
+persisted between rounds and checkpointed every few rounds to keep the
+lineage short.
+
+A fitted tree is encoded as a complete binary tree in arrays; all trees form
+one literal, and scoring walks each of them a fixed number of steps inside a
+higher-order function, so scoring 500 trees is one projection evaluated in
+the JVM.  The fitted ensemble is a small table of tree nodes that can be
+saved and loaded.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
+
+from farelens.runtime import ensure_checkpoint_dir
+
+NODE_SCHEMA = (
+    "tree int, tree_weight double, node int, is_leaf boolean, feature int, threshold double, "
+    "left_categories array<double>, left int, right int, prediction double"
+)
+
+
+def tree_nodes(model, tree: int, weight: float) -> list[tuple]:
+    """The nodes of a fitted Spark regression tree as rows of ``NODE_SCHEMA``, root first."""
+    rows: list[tuple] = []
+
+    def walk(node) -> int:
+        idx = len(rows)
+        rows.append(None)
+        if node.getClass().getSimpleName() == "LeafNode":
+            rows[idx] = (tree, weight, idx, True, None, None, None, None, None, float(node.prediction()))
+            return idx
+        split = node.split()
+        if split.getClass().getSimpleName() == "ContinuousSplit":
+            threshold, categories = float(split.threshold()), None
+        else:
+            # Indicator slots carry binary metadata, so Spark splits them as categories.
+            threshold, categories = None, [float(c) for c in split.leftCategories()]
+        left = walk(node.leftChild())
+        right = walk(node.rightChild())
+        rows[idx] = (tree, weight, idx, False, int(split.featureIndex()), threshold, categories, left, right,
+                     float(node.prediction()))
+        return idx
+
+    walk(model._java_obj.rootNode())
+    return rows
+
+
+def complete_tree(nodes: dict[int, tuple], depth: int) -> tuple[list, list, list, list]:
+    """Encode a tree of at most ``depth`` levels as a complete binary tree in arrays.
+
+    Internal slot ``i`` (``2**depth - 1`` of them, breadth first) holds a
+    feature index, a threshold and whether a value at or below the threshold
+    goes left; leaf slot ``j`` holds a prediction.  A leaf reached early is
+    padded with always-left splits that carry its prediction down.  Indicator
+    splits (left categories {0} or {1}) become thresholds at 0.5.
+    """
+    n_internal = 2**depth - 1
+    feats, thresholds, left_le = [0] * n_internal, [float("inf")] * n_internal, [True] * n_internal
+    leaves = [0.0] * (2**depth)
+
+    def place(node_id: int, slot: int, level: int) -> None:
+        _, _, _, is_leaf, feature, threshold, categories, left, right, prediction = nodes[node_id]
+        if level == depth:
+            leaves[slot - n_internal] = prediction
+            return
+        if is_leaf:
+            place_leaf(prediction, slot, level)
+            return
+        feats[slot] = feature
+        if categories is not None:
+            if sorted(categories) not in ([0.0], [1.0]):
+                raise ValueError("categorical splits are expected on 0/1 indicators only")
+            thresholds[slot], left_le[slot] = 0.5, categories == [0.0]
+        else:
+            thresholds[slot], left_le[slot] = threshold, True
+        place(left, 2 * slot + 1, level + 1)
+        place(right, 2 * slot + 2, level + 1)
+
+    def place_leaf(prediction: float, slot: int, level: int) -> None:
+        if level == depth:
+            leaves[slot - n_internal] = prediction
+            return
+        place_leaf(prediction, 2 * slot + 1, level + 1)
+        place_leaf(prediction, 2 * slot + 2, level + 1)
+
+    place(0, 0, 0)
+    return feats, thresholds, left_le, leaves
+
+
+def ensemble_literal(trees: dict[int, dict[int, tuple]], depth: int) -> Column:
+    """All trees as one literal array of structs (features, thresholds, directions, leaves, weight)."""
+    items = []
+    for tree_id in sorted(trees):
+        nodes = trees[tree_id]
+        feats, thresholds, left_le, leaves = complete_tree(nodes, depth)
+        items.append(
+            F.struct(
+                F.array(*[F.lit(int(f)) for f in feats]).alias("f"),
+                F.array(*[F.lit(float(t)) for t in thresholds]).alias("t"),
+                F.array(*[F.lit(bool(d)) for d in left_le]).alias("le"),
+                F.array(*[F.lit(float(v)) for v in leaves]).alias("leaf"),
+                F.lit(float(nodes[0][1])).alias("w"),
+            )
+        )
+    return F.array(*items)
+
+
+def tree_walk(tree: Column, x: Column, depth: int) -> Column:
+    """Prediction of one encoded tree for the feature array ``x``: ``depth`` steps from the root."""
+
+    def step(node, _):
+        i = node + 1
+        value = F.element_at(x, F.element_at(tree["f"], i) + 1)
+        threshold = F.element_at(tree["t"], i)
+        go_left = F.when(F.element_at(tree["le"], i), value <= threshold).otherwise(value > threshold)
+        return F.when(go_left, 2 * node + 1).otherwise(2 * node + 2)
+
+    leaf_slot = F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), step)
+    return F.element_at(tree["leaf"], leaf_slot - F.lit(2**depth - 1) + 1)
+
+
+def weighted_median(pairs: Column) -> Column:
+    """Weighted median of an array of ``(p, w)`` structs: the first ``p``, in ascending order,
+    whose running weight reaches half the total."""
+    ordered = F.array_sort(pairs)
+    total = F.aggregate(ordered, F.lit(0.0), lambda acc, e: acc + e["w"])
+    init = F.struct(F.lit(0.0).alias("cum"), F.lit(None).cast("double").alias("val"))
+
+    def step(acc, e):
+        cum = acc["cum"] + e["w"]
+        val = F.coalesce(acc["val"], F.when(cum >= F.lit(0.5) * total, e["p"]))
+        return F.struct(cum.alias("cum"), val.alias("val"))
+
+    return F.aggregate(ordered, init, step, lambda acc: acc["val"])
+
+
+class AdaBoostR2(Estimator):
+    """AdaBoost.R2 with linear loss over depth-limited regression trees fitted to weighted rows."""
+
+    def __init__(self, rounds: int = 500, learning_rate: float = 0.01, max_depth: int = 3, seed: int = 20202020,
+                 checkpoint_every: int = 10, featuresCol: str = "features", labelCol: str = "label"):
+        super().__init__()
+        self.rounds = rounds
+        self.learning_rate = learning_rate
+        self.max_depth = max_depth
+        self.seed = seed
+        self.checkpoint_every = checkpoint_every
+        self.featuresCol = featuresCol
+        self.labelCol = labelCol
+
+    def _fit(self, df: DataFrame) -> "AdaBoostR2Model":
+        spark = df.sparkSession
+        ensure_checkpoint_dir(spark)
+        rate = self.learning_rate
+        data = df.select(F.col(self.featuresCol).alias("features"), F.col(self.labelCol).alias("label"))
+        n = data.count()
+        current = data.withColumn("w", F.lit(1.0)).persist(StorageLevel.MEMORY_AND_DISK)
+        nodes: list[tuple] = []
+        importances = []
+        weights: list[float] = []
+        previous = None
+        for t in range(self.rounds):
+            tree = DecisionTreeRegressor(maxDepth=self.max_depth, weightCol="w", seed=self.seed + t,
+                                         featuresCol="features", labelCol="label").fit(current)
+            if previous is not None:
+                previous.unpersist()
+                previous = None
+            scored = tree.transform(current).withColumn("err", F.abs(F.col("prediction") - F.col("label")))
+            stats = scored.agg(F.max("err").alias("emax"), F.sum(F.col("w") * F.col("err")).alias("swe"),
+                               F.sum("w").alias("sw")).first()
+            emax, swe, sw = stats["emax"], stats["swe"], stats["sw"]
+            if emax == 0:
+                weights.append(1.0)
+                nodes += tree_nodes(tree, t, 1.0)
+                importances.append(tree.featureImportances)
+                break
+            loss = swe / (emax * sw)
+            if loss >= 0.5:
+                if not weights:
+                    weights.append(1.0)
+                    nodes += tree_nodes(tree, t, 1.0)
+                    importances.append(tree.featureImportances)
+                break
+            beta = loss / (1.0 - loss)
+            weight = rate * math.log(1.0 / beta)
+            weights.append(weight)
+            nodes += tree_nodes(tree, t, weight)
+            importances.append(tree.featureImportances)
+            if t == self.rounds - 1:
+                break
+            # New weights, rescaled to mean 1 with this round's total so they never underflow.
+            factor = F.pow(F.lit(beta), (F.lit(1.0) - F.col("err") / F.lit(emax)) * F.lit(rate))
+            nxt = scored.select("features", "label", (F.col("w") * factor * F.lit(n / sw)).alias("w"))
+            if (t + 1) % self.checkpoint_every == 0:
+                nxt = nxt.checkpoint(eager=True)
+            else:
+                nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+            previous, current = current, nxt
+        current.unpersist()
+        if previous is not None:
+            previous.unpersist()
+        node_table = spark.createDataFrame(nodes, NODE_SCHEMA)
+        total = sum(weights)
+        size = importances[0].size
+        imp = [0.0] * size
+        for w, vec in zip(weights, importances):
+            arr = vec.toArray()
+            for i in range(size):
+                imp[i] += w * arr[i] / total
+        return AdaBoostR2Model(node_table, imp, self.featuresCol, self.max_depth)
+
+
+class AdaBoostR2Model(Model):
+    """Weighted-median ensemble of regression trees held as a node table."""
+
+    def __init__(self, nodes: DataFrame, importances: list[float], featuresCol: str = "features", depth: int = 3):
+        super().__init__()
+        self.depth = depth
+        self.nodes = nodes
+        self.importances = importances
+        self.featuresCol = featuresCol
+        self._trees = None
+
+    @property
+    def featureImportances(self) -> list[float]:
+        return self.importances
+
+    def _tree_rows(self) -> dict[int, dict[int, tuple]]:
+        if self._trees is None:
+            trees: dict[int, dict[int, tuple]] = {}
+            for r in self.nodes.collect():
+                trees.setdefault(r["tree"], {})[r["node"]] = tuple(r)
+            self._trees = trees
+        return self._trees
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        trees = ensemble_literal(self._tree_rows(), self.depth)
+        tmp = "__features_array"
+        x = F.col(tmp)
+        pairs = F.transform(trees, lambda t: F.struct(tree_walk(t, x, self.depth).alias("p"), t["w"].alias("w")))
+        out = df.withColumn(tmp, vector_to_array(F.col(self.featuresCol)))
+        return out.withColumn("prediction", weighted_median(pairs)).drop(tmp)
+
+    def save(self, path: str) -> None:
+        """Write the node table (one row per tree node) and the importances as Parquet."""
+        self.nodes.write.parquet(path + "/nodes")
+        spark = self.nodes.sparkSession
+        spark.createDataFrame([(i, float(v)) for i, v in enumerate(self.importances)],
+                              "slot int, importance double").write.parquet(path + "/importances")
+        spark.createDataFrame([(self.depth,)], "depth int").write.parquet(path + "/depth")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, featuresCol: str = "features") -> "AdaBoostR2Model":
+        nodes = spark.read.parquet(path + "/nodes")
+        imp = [r["importance"] for r in spark.read.parquet(path + "/importances").orderBy("slot").collect()]
+        depth = spark.read.parquet(path + "/depth").first()[0]
+        return cls(nodes, imp, featuresCol, depth)
