@@ -185,6 +185,38 @@ def response_places(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CARRIER_NAME_CONFLICTS_SQL = f"""
+WITH u AS (SELECT DISTINCT request_id, attempt, body FROM quote_responses WHERE {USABLE_SQL}),
+c AS (SELECT DISTINCT request_id, attempt, e.CarrierId AS carrier_id, e.Name AS name
+      FROM (SELECT request_id, attempt,
+                   unnest(json_transform(coalesce(json_extract(body, '$.Carriers'), '[]'),
+                                         '[{{"CarrierId":"BIGINT","Name":"VARCHAR"}}]')) AS e FROM u))
+SELECT carrier_id, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names,
+       CAST(count(DISTINCT (request_id, attempt)) AS BIGINT) AS n_landings
+FROM c WHERE carrier_id IS NOT NULL GROUP BY carrier_id
+HAVING count(DISTINCT name) >= 2
+"""
+
+
+def _response_places_sql() -> str:
+    from farelens.plans.market import fold_sql
+
+    return f"""
+WITH u AS (SELECT DISTINCT request_id, attempt, body FROM quote_responses WHERE {USABLE_SQL}),
+p AS (SELECT DISTINCT request_id, attempt, e.PlaceId AS place_id, e.IataCode AS iata,
+             {fold_sql('e.CityName')} AS city, {fold_sql('e.CountryName')} AS country
+      FROM (SELECT request_id, attempt,
+                   unnest(json_transform(coalesce(json_extract(body, '$.Places'), '[]'),
+                          '[{{"PlaceId":"BIGINT","IataCode":"VARCHAR","CityName":"VARCHAR","CountryName":"VARCHAR"}}]')) AS e
+            FROM u))
+SELECT place_id, iata, city, country, CAST(count(DISTINCT (request_id, attempt)) AS BIGINT) AS n_landings
+FROM p GROUP BY ALL
+"""
+
+
+RESPONSE_PLACES_SQL = _response_places_sql()
+
+
 def _first_match(arr: Column, field: str, key: Column) -> Column:
     """The first element of ``arr`` whose ``field`` equals ``key``; NULL if none."""
     return F.try_element_at(F.filter(arr, lambda e: e[field] == key), F.lit(1))

@@ -35,6 +35,14 @@ def schema_report(spark: SparkSession, folder: str) -> DataFrame:
     return profile.schema_report(fare_quotes(spark, folder))
 
 
+SCHEMA_REPORT_SQL = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name,
+       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'DATE' THEN 'date' WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END AS spark_type
+FROM (DESCRIBE fare_quotes)
+"""
+
+
 def describe_numeric_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, sample std, extremes and interpolated quartiles of distinct quotes' prices."""
     return profile.describe_numeric(distinct_quotes(fare_quotes(spark, folder), ["min_price"]), ["min_price"])
