@@ -224,7 +224,9 @@ def _mark_complete(spark: SparkSession, path: str, attempt: str) -> None:
 
 
 def _load(spark: SparkSession, name: str, path: str):
-    if name == "ols" or name == "lasso":
+    if name == "ols":
+        return est.LeastSquaresModel.load(spark, path + "/model")
+    if name == "lasso":
         return LinearRegressionModel.load(path + "/model")
     if name == "random_forest":
         return RandomForestRegressionModel.load(path + "/model")
@@ -255,7 +257,7 @@ def fit_model(prep: Prepared, name: str, fold: int | None = None, lasso_alpha: f
     # Each fit saves to its own attempt folder and is marked complete last, so
     # concurrent or interrupted fits never leave a half-written model in use.
     attempt = uuid.uuid4().hex
-    if name in ("gradient_boosting", "adaboost"):
+    if name in ("ols", "gradient_boosting", "adaboost"):
         model.save(f"{path}/{attempt}/model")
     else:
         model.write().save(f"{path}/{attempt}/model")

@@ -27,11 +27,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with a declared schema.
 
     ``multiLine`` lets quoted values hold line breaks; the mode fails on a
-    malformed record rather than turning it into NULLs.
+    malformed record rather than turning it into NULLs.  An unquoted empty
+    field is NULL and a quoted one the empty string: the NULL marker is moved
+    off the empty string, which Spark would otherwise also read as NULL.
     """
     return (
         spark.read.options(**CSV_OPTIONS)
         .option("multiLine", "true")
+        .option("nullValue", "\u0000")
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
