@@ -120,6 +120,16 @@ def design_matrix(table: DataFrame, levels: dict[str, list[str]], numeric: list[
         rows = stage.transform(rows)
     rows = ohe.fit(rows).transform(rows)
     rows = assembler.transform(rows)
+    # The non-zero slots of each row, known from the encoding: the numeric
+    # values, then one indicator per categorical feature whose level is kept.
+    entries = [F.struct(F.lit(j).alias("i"), F.col(c).cast("double").alias("v")) for j, c in enumerate(numeric)]
+    offset = len(numeric)
+    for c in cols:
+        size = len(levels.get(c, [])[1:])
+        idx = F.col(f"{c}__idx").cast("int")
+        entries.append(F.when(idx < size, F.struct((F.lit(offset) + idx).alias("i"), F.lit(1.0).alias("v"))))
+        offset += size
+    rows = rows.withColumn("entries", F.filter(F.array(*entries), lambda e: e.isNotNull()))
     keep = [c for c in rows.columns if not c.endswith("__idx") and not c.endswith("__vec")]
     return rows.select(*keep).withColumn("label", F.col(LABEL))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.dates import parse_day
 from farelens.functions.text import ascii_fold, carrier_id
-from farelens.runtime import land, new_path, read_current, write_version
+from farelens.runtime import land, new_path, read_current, spread, write_version
 from farelens.sources.responses import (
     LANDING_KEY,
     current_usable_landings,
@@ -77,7 +77,7 @@ def landing_flags(responses: DataFrame) -> DataFrame:
     doc = parse_body(F.col("body"))
     outcome = landing_outcome(F.col("status"), doc)
     n_quotes = F.when(outcome.isin("ok", "empty"), F.size(doc["Quotes"]).cast("bigint"))
-    return responses.select(
+    return spread(responses).select(
         "request_id", "attempt", "fetched_at", "status", outcome.alias("outcome"), n_quotes.alias("n_quotes")
     ).distinct()
 
@@ -153,7 +153,7 @@ FROM (SELECT DISTINCT * FROM quote_responses)
 
 def usable_documents(responses: DataFrame) -> DataFrame:
     """Distinct usable landings with their decoded documents (repeated copies collapse later)."""
-    parsed = parse_responses(responses)
+    parsed = parse_responses(spread(responses))
     return parsed.where(is_usable(F.col("status"), F.col("doc")))
 
 
@@ -217,25 +217,35 @@ FROM p GROUP BY ALL
 RESPONSE_PLACES_SQL = _response_places_sql()
 
 
-def _first_match(arr: Column, field: str, key: Column) -> Column:
-    """The first element of ``arr`` whose ``field`` equals ``key``; NULL if none."""
-    return F.try_element_at(F.filter(arr, lambda e: e[field] == key), F.lit(1))
+def first_by_id(arr: Column, field: str) -> Column:
+    """Map from id to element, keeping each id's first element; elements without an id are left out."""
+    ids = F.transform(arr, lambda e: e[field])
+    first = F.filter(arr, lambda e, i: e[field].isNotNull() & (F.array_position(ids, e[field]) == i + 1))
+    return F.map_from_arrays(F.transform(first, lambda e: e[field]), first)
 
 
 def tidy_quotes(docs: DataFrame) -> DataFrame:
     """Table function from decoded landings to tidy quote rows, one per element of ``Quotes``.
 
     Places and carriers are looked up inside each landing's own document, so
-    ids never match across responses and no join or shuffle is needed; when
-    an id repeats in one response its first entry counts.  The lookups run
-    over the quote array before it is exploded, so the dimension arrays are
-    not copied into every output row.
+    ids never match across responses and no join or shuffle is needed.  Each
+    response's places and carriers are first folded into maps from id to its
+    first entry (an id repeated in one response keeps its first entry), once
+    per response; every quote then reads its place and carriers from those
+    maps before the quote array is exploded.
     """
+    keyed = docs.select(
+        *LANDING_KEY,
+        "fetched_at",
+        F.col("doc.Quotes").alias("quotes"),
+        first_by_id(F.col("doc.Places"), "PlaceId").alias("places"),
+        first_by_id(F.col("doc.Carriers"), "CarrierId").alias("carriers"),
+    )
 
     def one(q):
-        place = _first_match(F.col("doc.Places"), "PlaceId", q["OutboundLeg"]["DestinationId"])
-        out_carrier = _first_match(F.col("doc.Carriers"), "CarrierId", carrier_id(q["OutboundLeg"]["CarrierIds"]))
-        in_carrier = _first_match(F.col("doc.Carriers"), "CarrierId", carrier_id(q["InboundLeg"]["CarrierIds"]))
+        place = F.try_element_at(F.col("places"), q["OutboundLeg"]["DestinationId"])
+        out_carrier = F.try_element_at(F.col("carriers"), carrier_id(q["OutboundLeg"]["CarrierIds"]))
+        in_carrier = F.try_element_at(F.col("carriers"), carrier_id(q["InboundLeg"]["CarrierIds"]))
         return F.struct(
             q["QuoteId"].alias("quote_id"),
             q["MinPrice"].alias("min_price"),
@@ -250,13 +260,13 @@ def tidy_quotes(docs: DataFrame) -> DataFrame:
             in_carrier["Name"].alias("carrier_in"),
         )
 
-    rows = docs.select(*LANDING_KEY, "fetched_at", F.inline(F.transform(F.col("doc.Quotes"), one)))
+    rows = keyed.select(*LANDING_KEY, "fetched_at", F.inline(F.transform(F.col("quotes"), one)))
     return rows.withColumn("city", ascii_fold(F.col("city_raw"))).withColumn("country", ascii_fold(F.col("country_raw")))
 
 
 def current_tidy_quotes(responses: DataFrame) -> DataFrame:
     """Tidy quotes of each request's current usable landing (latest fetch, then highest attempt)."""
-    parsed = parse_responses(responses)
+    parsed = parse_responses(spread(responses))
     usable = parsed.where(is_usable(F.col("status"), F.col("doc")))
     winners = current_usable_landings(parsed).select("request_id", F.col("attempt").alias("win_attempt"))
     rows = tidy_quotes(usable)

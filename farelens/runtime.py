@@ -51,6 +51,19 @@ def land(df: DataFrame, name: str) -> DataFrame:
     return write_parquet(df, new_path(df.sparkSession, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer partitions than the cluster has cores one partition per core.
+
+    Tables of large rows (raw response bodies, say) can come out of the scan
+    as a handful of partitions.  A large input already has far more
+    partitions than cores and is left alone, so it never pays this shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
