@@ -96,15 +96,17 @@ WHERE city IS NOT NULL AND {fold_sql('city')} = {fold_sql("'" + DEFAULT_CITY + "
 def cheapest_quote_per_destination(spark: SparkSession, folder: str) -> DataFrame:
     """Per airport, the cheapest positive quote (ties by request then quote id) and the qualifying count.
 
-    One aggregate: the minimum of a struct ordered by price, request id and
-    quote id carries the winning row's columns along.
+    The lowest price and count per airport come from a hash aggregate; only
+    the rows at that price are joined back (the per-airport table is small
+    and broadcast by size), and the tie-break by ids runs over those few rows.
+    A single ``min`` over a struct of strings would fall back to sorting all rows.
     """
     q = _quotes(spark, folder, ["iata", "min_price", "outbound_date", "inbound_date", "carrier_out"])
     q = q.where(F.col("iata").isNotNull() & (F.col("min_price") > 0))
-    best = F.min(
-        F.struct("min_price", "request_id", "quote_id", "outbound_date", "inbound_date", "carrier_out")
-    ).alias("b")
-    out = q.groupBy("iata").agg(best, F.count(F.lit(1)).cast("bigint").alias("n_quotes"))
+    best = q.groupBy("iata").agg(F.min("min_price").alias("best"), F.count(F.lit(1)).cast("bigint").alias("n_quotes"))
+    ties = q.join(best, "iata").where(F.col("min_price") == F.col("best"))
+    first = F.min(F.struct("request_id", "quote_id", "min_price", "outbound_date", "inbound_date", "carrier_out")).alias("b")
+    out = ties.groupBy("iata", "n_quotes").agg(first)
     return out.select(
         "iata", "b.request_id", "b.quote_id", "b.min_price", "b.outbound_date", "b.inbound_date", "b.carrier_out", "n_quotes"
     )

@@ -36,7 +36,7 @@ from farelens.models.features import (
     slot_names,
 )
 from farelens.plans.distances import ENRICHED_QUOTES_QUERY, enriched_quotes
-from farelens.runtime import land, shared_dir
+from farelens.runtime import ensure_checkpoint_dir, land, shared_dir
 
 FOLDS = 5
 MODEL_NAMES = ["mean_baseline", "ols", "lasso", "random_forest", "gradient_boosting", "adaboost"]
@@ -247,6 +247,9 @@ def fit_model(prep: Prepared, name: str, fold: int | None = None, lasso_alpha: f
     """
     rows = prep.train if fold is None else prep.train.where(F.col("fold") != fold)
     spark = rows.sparkSession
+    # Boosting and cached node ids cut their lineage by RDD checkpoints, which
+    # need the context's checkpoint folder.
+    ensure_checkpoint_dir(spark)
     if name == "mean_baseline":
         return _estimator(name).fit(rows)
     path = _model_path(spark, prep, name, fold, _settings(name, lasso_alpha, overrides))
