@@ -7,7 +7,7 @@ reports project the columns they need and remove repeats on those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.dates import days_between, month_name
@@ -15,6 +15,7 @@ from farelens.functions.text import ascii_fold
 from farelens.operators import profile
 from farelens.operators.joins import keep_frequent
 from farelens.operators.relational import melt, rank_rows, top_groups, top_k
+from farelens.runtime import reuse
 from farelens.sources.tables import distinct_quotes, fare_quotes
 
 # Default city of quotes_for_city and default carrier left out of the mean of
@@ -264,8 +265,12 @@ def frequent_quotes(quotes: DataFrame, threshold: int = 50) -> tuple[DataFrame,
 
 
 def market_report(quotes: DataFrame, threshold: int = 50) -> DataFrame:
-    """Carriers with more than ``threshold`` quotes to frequent countries, ranked by median fare."""
-    _, rows = frequent_quotes(quotes, threshold)
+    """Carriers with more than ``threshold`` quotes to frequent countries, ranked by median fare.
+
+    The distinct quotes feed two key counts and the final medians, so they
+    are computed once and checkpointed.
+    """
+    _, rows = frequent_quotes(reuse(quotes), threshold)
     med = profile.group_median_count(rows, "carrier_out", "min_price")
     return rank_rows(med, "median_price", "carrier_out")
 
@@ -480,3 +485,55 @@ def approx_describe_prices(spark: SparkSession, folder: str, accuracy: int = 100
     )
     return out.select("n", "mean", "min", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
                       F.col("q")[2].alias("p75"), "max")
+
+
+def route_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Median price and quote count per destination airport and whole week of booking lead time.
+
+    Shows how each route's fare moves as departure nears; quotes dated after
+    departure are left out.
+    """
+    q = _quotes(spark, folder, ["iata", "min_price", "outbound_date", "quote_date"])
+    q = q.where(F.col("iata").isNotNull() & F.col("min_price").isNotNull() & (F.col("quote_date") <= F.col("outbound_date")))
+    q = q.withColumn("lead_week", F.floor(days_between(F.col("outbound_date"), F.col("quote_date")) / 7).cast("int"))
+    return q.groupBy("iata", "lead_week").agg(
+        profile.quantiles(F.col("min_price"), [0.5])[0].alias("median_price"),
+        F.count(F.lit(1)).cast("bigint").alias("n_quotes"),
+    )
+
+
+ROUTE_PRICE_TREND_SQL = """
+SELECT iata, CAST(floor((outbound_date - quote_date) / 7) AS INTEGER) AS lead_week,
+       quantile_cont(min_price, 0.5) AS median_price, CAST(count(*) AS BIGINT) AS n_quotes
+FROM (SELECT DISTINCT * FROM fare_quotes)
+WHERE iata IS NOT NULL AND min_price IS NOT NULL AND quote_date <= outbound_date
+GROUP BY 1, 2
+"""
+
+
+def carrier_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Each departing carrier's share of the quotes to each destination country, ranked within the country.
+
+    Quotes are counted per (country, carrier) with a map-side combined
+    aggregate; the ranking window then runs over that small table, one
+    partition per country, never over quote rows.
+    """
+    q = _quotes(spark, folder, ["country", "carrier_out"])
+    q = q.where(F.col("country").isNotNull() & F.col("carrier_out").isNotNull())
+    counts = q.groupBy("country", "carrier_out").agg(F.count(F.lit(1)).cast("bigint").alias("n_quotes"))
+    by_country = Window.partitionBy("country")
+    ranked = Window.partitionBy("country").orderBy(F.col("n_quotes").desc(), F.col("carrier_out"))
+    return counts.select(
+        "country", "carrier_out", "n_quotes",
+        (F.col("n_quotes") / F.sum("n_quotes").over(by_country)).alias("share"),
+        F.row_number().over(ranked).cast("int").alias("rank"),
+    )
+
+
+CARRIER_SHARE_BY_COUNTRY_SQL = """
+WITH c AS (SELECT country, carrier_out, count(*) AS n FROM (SELECT DISTINCT * FROM fare_quotes)
+           WHERE country IS NOT NULL AND carrier_out IS NOT NULL GROUP BY 1, 2)
+SELECT country, carrier_out, CAST(n AS BIGINT) AS n_quotes, n / sum(n) OVER (PARTITION BY country) AS share,
+       CAST(row_number() OVER (PARTITION BY country ORDER BY n DESC, carrier_out) AS INTEGER) AS rank
+FROM c
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators import profile
 from farelens.operators.joins import keep_frequent
-from farelens.runtime import land, new_path
+from farelens.runtime import land, new_path, reuse
 from farelens.sources.files import read_csv, write_csv
 from farelens.sources.tables import FARE_QUOTES_SCHEMA, QUOTE_COLUMNS, distinct_quotes, fare_quotes
 
@@ -135,7 +135,7 @@ FROM fare_quotes
 
 def filter_funnel(spark: SparkSession, folder: str, threshold: int = 50) -> DataFrame:
     """Table shape before and after the frequent-country and frequent-carrier filters."""
-    quotes = distinct_quotes(fare_quotes(spark, folder))
+    quotes = reuse(distinct_quotes(fare_quotes(spark, folder)))
     countries = keep_frequent(quotes, "country", threshold)
     carriers = keep_frequent(countries, "carrier_out", threshold)
     return profile.filter_funnel([("all", quotes), ("frequent_countries", countries), ("frequent_carriers", carriers)])

@@ -51,6 +51,17 @@ def land(df: DataFrame, name: str) -> DataFrame:
     return write_parquet(df, new_path(df.sparkSession, name))
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for a plan that reads it several times.
+
+    The rows are checkpointed to the shared folder, so each later read scans
+    them instead of repeating the scan and shuffle that produced them, and a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan with fewer partitions than the cluster has cores one partition per core.
 
