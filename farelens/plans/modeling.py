@@ -36,7 +36,15 @@ from farelens.models.features import (
     slot_names,
 )
 from farelens.plans.distances import ENRICHED_QUOTES_QUERY, enriched_quotes
-from farelens.runtime import ensure_checkpoint_dir, land, shared_dir
+from farelens.runtime import (
+    completed_attempt,
+    derived_table,
+    ensure_checkpoint_dir,
+    input_fingerprint,
+    land,
+    mark_complete,
+    shared_dir,
+)
 
 FOLDS = 5
 MODEL_NAMES = ["mean_baseline", "ols", "lasso", "random_forest", "gradient_boosting", "adaboost"]
@@ -44,9 +52,13 @@ PARALLEL_FITS = 8
 
 
 def model_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The model table with ``split`` and ``fold``, landed so every later fit scans written files."""
-    table = build_features(enriched_quotes(spark, folder))
-    return land(assign_split(table), "model_table")
+    """The model table with ``split`` and ``fold``, landed so every later fit scans written files.
+
+    It is built once per identity of the input tables and reused by every
+    model job on the same inputs.
+    """
+    key = _input_fingerprint(spark, folder)
+    return derived_table(spark, "model_table", key, lambda: assign_split(build_features(enriched_quotes(spark, folder))))
 
 
 def build_model_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,14 +128,7 @@ class Prepared:
 
 def _input_fingerprint(spark: SparkSession, folder: str) -> str:
     """Identity of the input tables: path, size and modification time of their files."""
-    jvm = spark._jvm
-    parts = []
-    for name in ("fare_quotes", "distance_pages"):
-        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        st = fs.getFileStatus(path)
-        parts.append(f"{fs.makeQualified(path).toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    return input_fingerprint(spark, [f"{folder.rstrip('/')}/{n}.parquet" for n in ("fare_quotes", "distance_pages")])
 
 
 # Rows per partition of the cached training rows: small enough that every
@@ -201,7 +206,9 @@ def comparison_settings(name: str) -> dict:
 def _settings(name: str, lasso_alpha: float | None, overrides: dict) -> str:
     base = {"random_forest": est.FOREST_PRESET, "gradient_boosting": est.BOOSTING_PRESET,
             "adaboost": est.ADABOOST_PRESET}.get(name, {})
-    return json.dumps({"model": name, "alpha": lasso_alpha, **base, **overrides}, sort_keys=True, default=str)
+    impl = type(_estimator(name, lasso_alpha, **overrides)).__name__
+    return json.dumps({"model": name, "impl": impl, "alpha": lasso_alpha, **base, **overrides}, sort_keys=True,
+                      default=str)
 
 
 def _model_path(spark: SparkSession, prep: Prepared, name: str, fold: int | None, settings: str) -> str:
@@ -209,20 +216,6 @@ def _model_path(spark: SparkSession, prep: Prepared, name: str, fold: int | None
     return f"{shared_dir(spark)}/farelens/models/{name}-{'all' if fold is None else f'fold{fold}'}-{key}"
 
 
-def _completed_attempt(spark: SparkSession, path: str) -> str | None:
-    """The first completed fit saved under ``path``, marked by a ``_COMPLETE-<attempt>`` folder."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return None
-    done = sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.getPath().getName().startswith("_COMPLETE-"))
-    return f"{path}/{done[0][len('_COMPLETE-'):]}" if done else None
-
-
-def _mark_complete(spark: SparkSession, path: str, attempt: str) -> None:
-    spark.createDataFrame([(attempt,)], "attempt string").write.parquet(f"{path}/_COMPLETE-{attempt}")
-
-
 def _load(spark: SparkSession, name: str, path: str):
     if name == "ols":
         return est.LeastSquaresModel.load(spark, path + "/model")
@@ -253,7 +246,7 @@ def fit_model(prep: Prepared, name: str, fold: int | None = None, lasso_alpha: f
     if name == "mean_baseline":
         return _estimator(name).fit(rows)
     path = _model_path(spark, prep, name, fold, _settings(name, lasso_alpha, overrides))
-    saved = _completed_attempt(spark, path)
+    saved = completed_attempt(spark, path)
     if saved is not None:
         return _load(spark, name, saved)
     model = _estimator(name, lasso_alpha, **overrides).fit(rows)
@@ -264,7 +257,7 @@ def fit_model(prep: Prepared, name: str, fold: int | None = None, lasso_alpha: f
         model.save(f"{path}/{attempt}/model")
     else:
         model.write().save(f"{path}/{attempt}/model")
-    _mark_complete(spark, path, attempt)
+    mark_complete(spark, path, attempt)
     return model
 
 

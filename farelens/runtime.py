@@ -119,3 +119,47 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None) ->
     path = f"{table_dir}/v={version:08d}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def completed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first finished attempt saved under ``path``, marked by a ``_COMPLETE-<attempt>`` folder."""
+    fs, root = _hadoop_fs(spark, path)
+    if not fs.exists(root):
+        return None
+    done = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("_COMPLETE-"))
+    return f"{path}/{done[0][len('_COMPLETE-'):]}" if done else None
+
+
+def mark_complete(spark: SparkSession, path: str, attempt: str) -> None:
+    """Mark attempt ``attempt`` under ``path`` as finished; written last, after its data."""
+    spark.createDataFrame([(attempt,)], "attempt string").write.parquet(f"{path}/_COMPLETE-{attempt}")
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Identity of input files or folders: qualified path, size and modification time."""
+    import hashlib
+
+    parts = []
+    for p in paths:
+        fs, jpath = _hadoop_fs(spark, p)
+        st = fs.getFileStatus(jpath)
+        size = fs.getContentSummary(jpath).getLength()
+        parts.append(f"{fs.makeQualified(jpath).toString()}:{size}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def derived_table(spark: SparkSession, name: str, key: str, build) -> DataFrame:
+    """A table derived from fixed inputs, built once per ``key`` and reused by later jobs.
+
+    ``build()`` returns the DataFrame to land.  Each build writes to its own
+    attempt folder and is marked complete last, so concurrent or interrupted
+    builds never expose a partial table.
+    """
+    path = f"{shared_dir(spark)}/farelens/{name}/{key}"
+    done = completed_attempt(spark, path)
+    if done is None:
+        attempt = uuid.uuid4().hex
+        build().write.parquet(f"{path}/{attempt}")
+        mark_complete(spark, path, attempt)
+        done = f"{path}/{attempt}"
+    return spark.read.parquet(done)

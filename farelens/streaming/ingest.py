@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelens.plans.landing import TIDY_COLUMNS, landing_flags, tidy_quotes
 from farelens.sources.responses import LANDING_KEY, is_usable, latest_first, parse_responses
+from farelens.runtime import spread
 from farelens.sources.tables import QUOTE_RESPONSES_SCHEMA, table_path
 
 
@@ -43,7 +44,7 @@ def table_glob(folder: str, name: str) -> str:
 
 def write_batch(batch: DataFrame, batch_id: int, log_dir: str) -> None:
     """Append one micro-batch to the ingest log (idempotent per batch id)."""
-    batch = batch.persist()
+    batch = spread(batch).persist()
     parsed = parse_responses(batch)
     usable = parsed.where(is_usable(F.col("status"), F.col("doc")))
     part = f"batch={batch_id:010d}"
