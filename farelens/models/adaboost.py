@@ -7,22 +7,25 @@ weight total) and one new weight column; the weights stay on the executors,
 persisted between rounds and checkpointed every few rounds to keep the
 lineage short.
 
-A fitted tree is encoded as a complete binary tree in arrays; all trees form
-one literal, and scoring walks each of them a fixed number of steps inside a
-higher-order function, so scoring 500 trees is one projection evaluated in
-the JVM.  The fitted ensemble is a small table of tree nodes that can be
-saved and loaded.
+A fitted tree is encoded as a complete binary tree in arrays.  Scoring is a
+vectorised pandas UDF over Arrow batches that walks all trees at once with
+numpy and takes the weighted median per row; the rows stay partitioned by
+Spark and only the small tree arrays travel with the function.  The fitted
+ensemble is a small table of tree nodes that can be saved and loaded.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from farelens.runtime import ensure_checkpoint_dir
@@ -101,38 +104,6 @@ def complete_tree(nodes: dict[int, tuple], depth: int) -> tuple[list, list, list
     return feats, thresholds, left_le, leaves
 
 
-def ensemble_literal(trees: dict[int, dict[int, tuple]], depth: int) -> Column:
-    """All trees as one literal array of structs (features, thresholds, directions, leaves, weight)."""
-    items = []
-    for tree_id in sorted(trees):
-        nodes = trees[tree_id]
-        feats, thresholds, left_le, leaves = complete_tree(nodes, depth)
-        items.append(
-            F.struct(
-                F.array(*[F.lit(int(f)) for f in feats]).alias("f"),
-                F.array(*[F.lit(float(t)) for t in thresholds]).alias("t"),
-                F.array(*[F.lit(bool(d)) for d in left_le]).alias("le"),
-                F.array(*[F.lit(float(v)) for v in leaves]).alias("leaf"),
-                F.lit(float(nodes[0][1])).alias("w"),
-            )
-        )
-    return F.array(*items)
-
-
-def tree_walk(tree: Column, x: Column, depth: int) -> Column:
-    """Prediction of one encoded tree for the feature array ``x``: ``depth`` steps from the root."""
-
-    def step(node, _):
-        i = node + 1
-        value = F.element_at(x, F.element_at(tree["f"], i) + 1)
-        threshold = F.element_at(tree["t"], i)
-        go_left = F.when(F.element_at(tree["le"], i), value <= threshold).otherwise(value > threshold)
-        return F.when(go_left, 2 * node + 1).otherwise(2 * node + 2)
-
-    leaf_slot = F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), step)
-    return F.element_at(tree["leaf"], leaf_slot - F.lit(2**depth - 1) + 1)
-
-
 def weighted_median(pairs: Column) -> Column:
     """Weighted median of an array of ``(p, w)`` structs: the first ``p``, in ascending order,
     whose running weight reaches half the total."""
@@ -148,6 +119,39 @@ def weighted_median(pairs: Column) -> Column:
     return F.aggregate(ordered, init, step, lambda acc: acc["val"])
 
 
+def _make_scorer(feats, thresholds, left_le, leaves, weights, depth: int):
+    """Vectorised scalar UDF: weighted-median prediction of the encoded trees for a batch of rows.
+
+    Each Arrow batch walks every tree ``depth`` steps at once with numpy, then
+    takes per row the first prediction, in ascending order, whose running
+    weight reaches half the total.  Only the tree arrays (trees x 2**depth
+    numbers) travel with the function.
+    """
+    n_trees = len(weights)
+    trees = np.arange(n_trees)
+    n_internal = 2**depth - 1
+
+    @F.pandas_udf(T.DoubleType())
+    def score(x: pd.Series) -> pd.Series:
+        X = np.stack(x.to_numpy()) if len(x) else np.zeros((0, 1))
+        rows = np.arange(len(X))[:, None]
+        node = np.zeros((len(X), n_trees), dtype=np.int64)
+        for _ in range(depth):
+            f = feats[trees, node]
+            v = X[rows, f]
+            th = thresholds[trees, node]
+            go_left = np.where(left_le[trees, node], v <= th, v > th)
+            node = np.where(go_left, 2 * node + 1, 2 * node + 2)
+        p = leaves[trees, node - n_internal]
+        order = np.argsort(p, axis=1, kind="stable")
+        ps = np.take_along_axis(p, order, axis=1)
+        cdf = np.cumsum(weights[order], axis=1)
+        first = (cdf >= 0.5 * cdf[:, -1:]).argmax(axis=1)
+        return pd.Series(ps[np.arange(len(X)), first])
+
+    return score
+
+
 class AdaBoostR2(Estimator):
     """AdaBoost.R2 with linear loss over depth-limited regression trees fitted to weighted rows."""
 
@@ -247,13 +251,19 @@ class AdaBoostR2Model(Model):
             self._trees = trees
         return self._trees
 
+    def _arrays(self):
+        """The trees as numpy arrays: features, thresholds, directions, leaves and weights."""
+        encoded = [(complete_tree(nodes, self.depth), nodes[0][1]) for _, nodes in sorted(self._tree_rows().items())]
+        feats = np.array([e[0][0] for e in encoded], dtype=np.int64)
+        thresholds = np.array([e[0][1] for e in encoded], dtype=np.float64)
+        left_le = np.array([e[0][2] for e in encoded], dtype=bool)
+        leaves = np.array([e[0][3] for e in encoded], dtype=np.float64)
+        weights = np.array([e[1] for e in encoded], dtype=np.float64)
+        return feats, thresholds, left_le, leaves, weights
+
     def _transform(self, df: DataFrame) -> DataFrame:
-        trees = ensemble_literal(self._tree_rows(), self.depth)
-        tmp = "__features_array"
-        x = F.col(tmp)
-        pairs = F.transform(trees, lambda t: F.struct(tree_walk(t, x, self.depth).alias("p"), t["w"].alias("w")))
-        out = df.withColumn(tmp, vector_to_array(F.col(self.featuresCol)))
-        return out.withColumn("prediction", weighted_median(pairs)).drop(tmp)
+        predict = _make_scorer(*self._arrays(), self.depth)
+        return df.withColumn("prediction", predict(vector_to_array(F.col(self.featuresCol))))
 
     def save(self, path: str) -> None:
         """Write the node table (one row per tree node) and the importances as Parquet."""
