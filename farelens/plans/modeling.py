@@ -267,7 +267,13 @@ def _in_parallel(tasks):
 
 
 def cross_validated(prep: Prepared, name: str, lasso_alpha: float | None = None, **overrides) -> DataFrame:
-    """Per-fold metrics of ``name`` fitted on the other folds and scored on the held-out fold."""
+    """Per-fold metrics of ``name`` fitted on the other folds and scored on the held-out fold.
+
+    Least squares needs one pass for all folds (Gramians add up); the other
+    models fit each fold concurrently.
+    """
+    if name == "ols":
+        return est.ols().cross_validate(prep.train).select("fold", "n", "mse", "rmse", "r2")
 
     def one(fold: int):
         def run():

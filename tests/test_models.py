@@ -135,3 +135,14 @@ def test_mean_baseline_law(spark, sf0001):
     table = modeling.model_table(spark, sf0001).where("split = 'train'")
     std = table.agg(F.stddev_pop("min_price_log")).first()[0]
     assert math.isclose(out["train"]["rmse"], std, rel_tol=1e-9)
+
+
+def test_single_pass_cross_validation_matches_fold_fits(prepared):
+    from pyspark.sql import functions as F
+
+    fast = {r["fold"]: r["rmse"] for r in est.ols().cross_validate(prepared.train).collect()}
+    for fold in range(5):
+        model = est.ols().fit(prepared.train.where(F.col("fold") != fold))
+        held = prepared.train.where(F.col("fold") == fold)
+        slow = regression_metrics(model.transform(held)).first()["rmse"]
+        assert math.isclose(fast[fold], slow, rel_tol=1e-9)
