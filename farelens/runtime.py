@@ -82,42 +82,54 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers under ``table_dir`` whose write finished (``_SUCCESS`` present)."""
+def _committed(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """``(version, folder name)`` of every finished version folder under ``table_dir``."""
     fs, root = _hadoop_fs(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+        number = name[2:].split("-", 1)[0]
+        if status.isDirectory() and name.startswith("v=") and number.isdigit():
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append((int(number), name))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers under ``table_dir`` with at least one finished write (``_SUCCESS`` present)."""
+    return sorted({v for v, _ in _committed(spark, table_dir)})
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
+    """Version ``version`` of a versioned table, or None if no write of it finished."""
+    names = [n for v, n in _committed(spark, table_dir) if v == version]
+    return spark.read.parquet(f"{table_dir}/{names[0]}") if names else None
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None if it has none."""
+    """The newest finished version of a versioned table, or None if it has none."""
     versions = committed_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]:08d}")
+    return read_version(spark, table_dir, versions[-1]) if versions else None
 
 
 def write_version(df: DataFrame, table_dir: str, version: int | None = None) -> DataFrame:
-    """Write ``df`` as the next version of ``table_dir`` and return it read back.
-
-    A version becomes visible only when Spark's job commit writes its
-    ``_SUCCESS`` marker, so readers switch from the old version to the new one in
-    one step and never see a partial table.  Writing a given version number again
-    replaces it, which makes a replayed micro-batch idempotent.
+    """Write ``df`` as a version of ``table_dir`` (the next one by default) and return it read back.
+
+    Every write goes to its own folder ``v=<version>-<attempt>``; a version
+    becomes visible only when Spark's job commit writes its ``_SUCCESS``
+    marker, so readers switch from the old version to the new one in one step
+    and never see a partial table.  Nothing is deleted: a write that failed
+    half-way stays invisible, and writing a version again (a replayed
+    micro-batch, say) adds an equal copy that readers may pick instead.
     """
     spark = df.sparkSession
     if version is None:
         versions = committed_versions(spark, table_dir)
         version = (versions[-1] + 1) if versions else 1
-    path = f"{table_dir}/v={version:08d}"
-    df.write.mode("overwrite").parquet(path)
+    path = f"{table_dir}/v={version:08d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

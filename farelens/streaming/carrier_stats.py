@@ -6,7 +6,8 @@ requests whose current landing changed, adds the rows of their new landing
 and subtracts the rows of the landing it superseded, so the statistics always
 describe the current tidy table without rescanning it.  Version ``n + 1`` is
 computed from version ``n`` and written under its own number, so a replayed
-batch rewrites the same version and a restart gives the same final result.
+batch writes an equal copy of the same version and a restart gives the same
+final result.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.runtime import new_path, read_current, write_version
+from farelens.runtime import new_path, read_current, read_version, write_version
 from farelens.sources.responses import LANDING_KEY
 from farelens.streaming.ingest import LANDING_SCHEMA, _read_log, current_winners, response_stream, table_glob, write_batch
 
@@ -23,11 +24,8 @@ STATS_SCHEMA = "carrier_out string, n_quotes bigint, n_prices bigint, sum_price
 
 
 def _version(spark: SparkSession, stats_dir: str, version: int) -> DataFrame:
-    path = f"{stats_dir}/v={version:08d}"
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    if version == 0 or not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
-        return spark.createDataFrame([], STATS_SCHEMA)
-    return spark.read.parquet(path)
+    found = read_version(spark, stats_dir, version) if version > 0 else None
+    return found if found is not None else spark.createDataFrame([], STATS_SCHEMA)
 
 
 def update_stats(spark: SparkSession, batch_id: int, log_dir: str, stats_dir: str) -> None:

@@ -3,8 +3,9 @@
 Each micro-batch decodes its landings once and appends, under a folder named
 by the batch id, the tidy rows of its usable landings, the keys of those
 landings and the quarantined ones.  Replaying a batch after a failure
-rewrites the same folder, so nothing is lost or repeated; the stream's
-checkpoint records which batches are done.
+appends the same rows again, and every reader removes repeats, so nothing is
+lost or counted twice and no file is ever deleted; the stream's checkpoint
+records which batches are done.
 
 The current table is a view over that log: per request, the rows of its
 usable landing with the latest fetch time, then highest attempt.  A landing
@@ -43,16 +44,16 @@ def table_glob(folder: str, name: str) -> str:
 
 
 def write_batch(batch: DataFrame, batch_id: int, log_dir: str) -> None:
-    """Append one micro-batch to the ingest log (idempotent per batch id)."""
+    """Append one micro-batch to the ingest log; a replay appends equal rows, which readers collapse."""
     batch = spread(batch).persist()
     parsed = parse_responses(batch)
     usable = parsed.where(is_usable(F.col("status"), F.col("doc")))
     part = f"batch={batch_id:010d}"
     tidy = tidy_quotes(usable).select(*LANDING_KEY, "fetched_at", *TIDY_COLUMNS[1:]).distinct()
-    tidy.write.mode("overwrite").parquet(f"{log_dir}/rows/{part}")
-    usable.select(*LANDING_KEY, "fetched_at").distinct().write.mode("overwrite").parquet(f"{log_dir}/landings/{part}")
+    tidy.write.mode("append").parquet(f"{log_dir}/rows/{part}")
+    usable.select(*LANDING_KEY, "fetched_at").distinct().write.mode("append").parquet(f"{log_dir}/landings/{part}")
     bad = landing_flags(batch).where(F.col("outcome").isin("http_error", "malformed"))
-    bad.write.mode("overwrite").parquet(f"{log_dir}/quarantine/{part}")
+    bad.write.mode("append").parquet(f"{log_dir}/quarantine/{part}")
     batch.unpersist()
 
 

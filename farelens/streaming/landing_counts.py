@@ -45,7 +45,8 @@ def start_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str, latene
     def on_batch(df: DataFrame, batch_id: int) -> None:
         rows = df.select(F.col("w.start").alias("event_window"), "window_start", "status",
                          F.col("n_landings").cast("bigint"))
-        rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:010d}")
+        # A replayed batch appends equal rows; the final view keeps one value per batch.
+        rows.write.mode("append").parquet(f"{out_dir}/batch={batch_id:010d}")
 
     return (
         hourly_counts(stream, lateness).writeStream.outputMode("update").foreachBatch(on_batch)
