@@ -356,13 +356,13 @@ def _test_report(prep: Prepared, name: str, model) -> DataFrame:
 
 
 def random_forest_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Random forest with the reference settings, fitted on training rows and scored on test rows."""
+    """Random forest with the full preset (500 trees), fitted on training rows and scored on test rows."""
     prep = _prepared(spark, folder)
     return _test_report(prep, "random_forest", fit_model(prep, "random_forest"))
 
 
 def gradient_boosting_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Gradient boosting with the reference settings, fitted on training rows and scored on test rows."""
+    """Gradient boosting with the full preset (500 stages), fitted on training rows and scored on test rows."""
     prep = _prepared(spark, folder)
     return _test_report(prep, "gradient_boosting", fit_model(prep, "gradient_boosting"))
 

@@ -53,10 +53,10 @@ def test_carrier_id_modes(spark):
 
 
 def test_request_grid_shape(spark):
-    grid = request_grid(date_series(spark, dt.date(2020, 6, 20), dt.date(2020, 8, 20)), "https://fares.test", "VIE")
+    grid = request_grid(date_series(spark, dt.date(2020, 6, 20), dt.date(2020, 8, 20)), "https://fares.test", "QBV")
     assert grid.count() == 868
     assert grid.agg(F.max("inbound_date")).first()[0] == dt.date(2020, 9, 9)
-    assert grid.where("url like '%/VIE/anywhere/2020-06-20/2020-06-27'").count() == 1
+    assert grid.where("url like '%/QBV/anywhere/2020-06-20/2020-06-27'").count() == 1
 
 
 # Made-up pages for the test, including decoys inside a comment and a script.
