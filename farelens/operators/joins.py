@@ -48,3 +48,15 @@ def join_distances(quotes: DataFrame, distances: DataFrame, key: str = "iata") -
     Spark broadcasts it by its measured size.  A NULL key matches nothing.
     """
     return quotes.join(distances, on=key, how="left")
+
+
+def enrich_by_key(df: DataFrame, key: str, resolver) -> DataFrame:
+    """Resolve each distinct non-NULL ``key`` once and left-join the answers back.
+
+    ``resolver`` maps a DataFrame of distinct keys to a DataFrame with ``key``
+    and the added columns (at most one row per key).  However many rows share
+    a key, the resolver sees it once, which matters when resolving costs a
+    fetch or a parse per key.
+    """
+    keys = df.where(F.col(key).isNotNull()).select(key).distinct()
+    return df.join(resolver(keys), on=key, how="left")

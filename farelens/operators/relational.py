@@ -138,3 +138,29 @@ def union_batches(frames: Iterable[DataFrame | None]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def skip_empty(df: DataFrame, array_col: str) -> DataFrame:
+    """Rows whose array ``array_col`` has at least one element (NULL arrays are skipped too)."""
+    return df.where(F.coalesce(F.size(F.col(array_col)), F.lit(0)) > 0)
+
+
+def flatten_records(df: DataFrame, array_col: str, keep: list[str]) -> DataFrame:
+    """One row per element of ``array_col`` with the ``keep`` columns; nested fields become columns.
+
+    Struct fields of the elements are expanded recursively and named
+    ``parent_child``; arrays inside the elements are kept as arrays.
+    """
+    rows = df.select(*keep, F.inline(F.col(array_col)))
+
+    def expand(frame: DataFrame) -> DataFrame:
+        cols, changed = [], False
+        for field in frame.schema.fields:
+            if isinstance(field.dataType, T.StructType) and field.name not in keep:
+                changed = True
+                cols += [F.col(f"`{field.name}`.`{sub.name}`").alias(f"{field.name}_{sub.name}") for sub in field.dataType.fields]
+            else:
+                cols.append(F.col(f"`{field.name}`"))
+        return expand(frame.select(*cols)) if changed else frame
+
+    return expand(rows)

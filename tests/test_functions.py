@@ -164,3 +164,30 @@ def test_lookup_map_rejects_repeated_keys(spark):
     df = spark.createDataFrame([("A", 1.0), ("A", 2.0)], "iata string, distance_km double")
     with pytest.raises(Exception):
         profile.lookup_map(df, "iata", "distance_km").collect()
+
+
+def test_skip_empty_and_flatten(spark):
+    from farelens.operators.relational import flatten_records, skip_empty
+
+    df = spark.createDataFrame(
+        [(1, [(10, (1, "a"))]), (2, []), (3, None)], "id int, q array<struct<k:int, leg:struct<n:int, s:string>>>"
+    )
+    kept = skip_empty(df, "q")
+    assert [r["id"] for r in kept.collect()] == [1]
+    flat = flatten_records(kept, "q", ["id"])
+    assert flat.columns == ["id", "k", "leg_n", "leg_s"] and flat.collect()[0] == (1, 10, 1, "a")
+
+
+def test_enrich_by_key_resolves_each_key_once(spark):
+    from farelens.operators.joins import enrich_by_key
+
+    df = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), (None, 4)], "k string, v int")
+    seen = []
+
+    def resolver(keys):
+        seen.append(keys.count())
+        return keys.withColumn("extra", F.length("k"))
+
+    out = enrich_by_key(df, "k", resolver)
+    assert seen == [2]
+    assert sorted((r["v"], r["extra"]) for r in out.collect()) == [(1, 1), (2, 1), (3, 1), (4, None)]
