@@ -33,8 +33,13 @@ def test_fold_literal_cases(spark):
     assert got == ["Male", "odz", "Troms", "", "fi", "Male", None, ""]
 
 
+# Characters assigned in Python's Unicode database: their decompositions are
+# stable across Unicode versions, so ICU and Python must agree on them.
+ASSIGNED = st.characters(blacklist_categories=("Cn", "Cs"))
+
+
 @settings(max_examples=30, deadline=None)
-@given(st.lists(st.text(min_size=0, max_size=12), min_size=1, max_size=20))
+@given(st.lists(st.text(alphabet=ASSIGNED, min_size=0, max_size=12), min_size=1, max_size=20))
 def test_fold_agrees_with_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(ascii_fold(F.col("s"))).collect()]
