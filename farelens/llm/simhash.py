@@ -139,3 +139,9 @@ def near_groups(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MA
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def keep_one_of_each(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """The first document, by doc_id, of each group of near-duplicates; copies of that row stay with it."""
+    first = near_groups(documents, shingle, max_bits).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first"))
+    return documents.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
