@@ -196,13 +196,6 @@ def _estimator(name: str, lasso_alpha: float | None = None, **overrides):
     raise ValueError(name)
 
 
-def comparison_settings(name: str) -> dict:
-    """Ensemble sizes used when all six models are cross-validated."""
-    size = est.COMPARISON_SIZE
-    return {"random_forest": {"numTrees": size}, "gradient_boosting": {"maxIter": size},
-            "adaboost": {"rounds": size}}.get(name, {})
-
-
 def _settings(name: str, lasso_alpha: float | None, overrides: dict) -> str:
     base = {"random_forest": est.FOREST_PRESET, "gradient_boosting": est.BOOSTING_PRESET,
             "adaboost": est.ADABOOST_PRESET}.get(name, {})
@@ -379,7 +372,7 @@ def top_feature_importances(spark: SparkSession, folder: str, k: int = 20) -> Da
     names = slot_names(prep.train)
     rows = []
     for name in ("random_forest", "gradient_boosting", "adaboost"):
-        model = fit_model(prep, name, **comparison_settings(name))
+        model = fit_model(prep, name)
         imp = model.featureImportances
         values = imp.toArray().tolist() if hasattr(imp, "toArray") else list(imp)
         ranked = sorted(zip(names, values), key=lambda p: (-p[1], p[0]))[:k]
@@ -396,10 +389,9 @@ def leaderboard(prep: Prepared, lasso_alpha: float | None = None) -> DataFrame:
     def one(name: str):
         def run():
             a = alpha if name == "lasso" else None
-            size = comparison_settings(name)
-            model = fit_model(prep, name, None, a, **size)
+            model = fit_model(prep, name, None, a)
             train_m = regression_metrics(model.transform(prep.train)).first()
-            cv = cross_validated(prep, name, a, **size)
+            cv = cross_validated(prep, name, a)
             rmse_cv = cv.agg(F.avg("rmse")).first()[0]
             return name, train_m["rmse"], rmse_cv, train_m["r2"] if name != "mean_baseline" else 0.0
 
@@ -424,7 +416,7 @@ def holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     board = leaderboard(prep)
     best = board.orderBy("rank").first()["model"]
     alpha = best_lasso_alpha(prep) if best == "lasso" else None
-    model = fit_model(prep, best, None, alpha, **comparison_settings(best))
+    model = fit_model(prep, best, None, alpha)
     m = regression_metrics(model.transform(prep.test))
     out = m.select(F.lit(best).alias("model"), F.col("n").alias("n_test"), F.col("rmse").alias("rmse_test"),
                    F.col("r2").alias("r2_test"), F.col("rmse_ratio"))
@@ -440,3 +432,15 @@ def predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     direction = F.when(residual > 0, "over").when(residual < 0, "under").otherwise("exact")
     return scored.select(*KEY, F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
                          residual.alias("residual"), direction.alias("direction"))
+
+
+def residuals_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and spread of the least-squares residuals of each destination country's test rows.
+
+    A positive mean says that the model predicts too high for that country.
+    """
+    country = _prepared(spark, folder).test.select(*KEY, "country").where("country is not null")
+    return predicted_vs_actual(spark, folder).join(country, KEY).groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_quotes"), F.avg("residual").alias("mean_residual"),
+        F.when(F.count(F.lit(1)) > 1, F.stddev_samp("residual")).alias("stddev_residual"),
+    )

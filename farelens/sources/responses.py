@@ -57,11 +57,12 @@ META_COLUMNS = ["request_id", "attempt", "fetched_at", "status"]
 def parse_body(body: Column, schema: T.StructType = RESPONSE_SCHEMA) -> Column:
     """Decode a response body with a declared schema; NULL unless it is a JSON object.
 
-    Invalid JSON (a truncated body, an HTML error page) decodes to a struct of
-    NULLs, so a document counts as well-formed exactly when its ``Quotes``
-    field decodes to an array.
+    White space around the object is allowed and any other text is not.
+    ``from_json`` stops at the end of the object, so the body is also counted
+    as the one element of an array, which text after it would break.
     """
-    return F.when(F.ltrim(body).startswith("{"), F.from_json(body, schema))
+    is_object = body.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+    return F.when(is_object, F.from_json(body, schema))
 
 
 def parse_responses(responses: DataFrame, schema: T.StructType = RESPONSE_SCHEMA) -> DataFrame:

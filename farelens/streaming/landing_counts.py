@@ -30,7 +30,7 @@ def hourly_counts(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     over two windows, which ``final_counts`` adds back together.
     """
     landings = stream.select(
-        "request_id", "attempt", "status", F.date_trunc("hour", "fetched_at").alias("window_start"),
+        "request_id", "attempt", "status", F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("window_start"),
         F.col("fetched_at").cast("timestamp").alias("event_time"),
     ).withWatermark("event_time", lateness)
     distinct = landings.dropDuplicates(["request_id", "attempt", "event_time"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelens.plans.landing import current_tidy_quotes, landing_flags, upsert_quotes, upsert_table
 from farelens.runtime import new_path
+from farelens.sources.responses import landing_outcome, parse_body
 
 SCHEMA = "request_id bigint, attempt int, fetched_at timestamp_ntz, status int, body string"
 
@@ -82,3 +83,15 @@ def test_upsert_is_idempotent(spark):
     first = sorted(upsert_table(table, archive, df).collect())
     second = sorted(upsert_table(table, archive, df).collect())
     assert first == second
+
+
+def test_only_a_whole_json_object_is_well_formed(spark):
+    # Made-up bodies: white space around an object is fine, anything else is not.
+    bodies = {
+        '{"Quotes": []}': "empty", '\n\t {"Quotes": [{"QuoteId": 1}]} \n': "ok", '{"Quotes": []} trailing': "malformed",
+        '{"Quotes": []}{}': "malformed", '{"Quotes": {}}': "malformed", '[{"Quotes": []}]': "malformed", '{"Quotes": []': "malformed", "": "malformed",
+    }
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    outcome = landing_outcome(F.lit(200), parse_body(F.col("body")))
+    assert {r["body"]: r["outcome"] for r in rows.select("body", outcome.alias("outcome")).collect()} == bodies
+    assert [r[0] for r in rows.limit(0).select(parse_body(F.col("body"))).collect()] == []

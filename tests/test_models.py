@@ -146,3 +146,14 @@ def test_single_pass_cross_validation_matches_fold_fits(prepared):
         held = prepared.train.where(F.col("fold") == fold)
         slow = regression_metrics(model.transform(held)).first()["rmse"]
         assert math.isclose(fast[fold], slow, rel_tol=1e-9)
+
+
+def test_country_residuals_average_to_the_overall_one(spark, sf0001):
+    from farelens.plans import modeling
+
+    by_country = modeling.residuals_by_country(spark, sf0001).collect()
+    rows = modeling.predicted_vs_actual(spark, sf0001).join(modeling.build_model_table(spark, sf0001), modeling.KEY)
+    mean = rows.where("country is not null").agg({"residual": "avg"}).first()[0]
+    total = sum(r["n_quotes"] for r in by_country)
+    assert abs(sum(r["n_quotes"] * r["mean_residual"] for r in by_country) / total - mean) < 1e-9
+    assert all((r["stddev_residual"] is None) == (r["n_quotes"] == 1) for r in by_country)
