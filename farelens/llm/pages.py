@@ -8,6 +8,7 @@ page is then read again, and the text inside the host's winning path is taken.
 
 from __future__ import annotations
 
+import functools
 import re
 from html.parser import HTMLParser
 
@@ -23,7 +24,7 @@ MOST = 0.8
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that hold no article text, by tag, by role, and by a word of their class or id.
-LEFT_OUT = set("head script style noscript template nav footer aside form button select textarea iframe svg object menu dialog".split())
+LEFT_OUT = set("head script style noscript template nav header footer aside form button select textarea iframe svg object menu dialog".split())
 LEFT_OUT_ROLES = set("navigation banner contentinfo complementary search dialog alert menu".split())
 LEFT_OUT_WORDS = set(
     "ad ads advert advertisement adverts sponsor sponsored promo promotion banner sidebar aside menu nav navbar navigation breadcrumb "
@@ -34,6 +35,18 @@ LEFT_OUT_WORDS = set(
 ENDS_PARAGRAPH = set("p div ul ol dl table h1 h2 h3 h4 h5 h6 blockquote pre section article hr figure address main form nav header footer aside".split())
 
 
+@functools.lru_cache(maxsize=10_000)
+def element(tag: str, kinds: str, own_id: str, role: str | None, hidden: bool) -> tuple[str, bool]:
+    """An element's step in a path, and whether it holds no article text."""
+    name = ".".join([tag, *sorted(re.sub(r"\d+", "#", kinds).split())])
+    if tag in LEFT_OUT or role in LEFT_OUT_ROLES or hidden:
+        return name, True
+    if tag in ("html", "body", "main"):
+        return name, False
+    words = set(re.split(r"[^a-z]+", f"{kinds} {own_id}".lower()))
+    return name, bool(words & ({"comment", "comments"} if tag == "article" else LEFT_OUT_WORDS))
+
+
 class Page(HTMLParser):
     """The text blocks of one page, and how much text each container path holds."""
 
@@ -46,25 +59,19 @@ class Page(HTMLParser):
         self.close()
         self.end_block()
 
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # line numbers, which the base class counts here, are not needed
+
     def end_block(self) -> None:
-        if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((self.path, text))
-        self.parts = []
+        if self.parts:
+            if text := " ".join("".join(self.parts).split()):
+                self.blocks.append((self.path, text))
+            self.parts = []
 
     @property
     def path(self) -> str:
         return self.open[-1][1] if self.open else ""
 
-    def left_out(self, tag: str, attrs: dict[str, str | None], inside: str) -> bool:
-        if tag in LEFT_OUT or attrs.get("role") in LEFT_OUT_ROLES or "hidden" in attrs:
-            return True
-        if tag == "header":
-            return not re.search(r"/(article|main)\b", inside)
-        if tag in ("html", "body", "main"):
-            return False
-        words = set(re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
-        return bool(words & ({"comment", "comments"} if tag == "article" else LEFT_OUT_WORDS))
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE and not attrs:
             if tag == "br":
@@ -81,9 +88,10 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         named, inside = dict(attrs), self.path
-        out = bool(self.open) and self.open[-1][2] or self.left_out(tag, named, inside)
-        kinds = ".".join(sorted(re.sub(r"\d+", "#", named.get("class") or "").split()))
-        self.open.append((tag, inside if tag in INLINE else f"{inside}/{tag}{'.' * bool(kinds)}{kinds}", out))
+        name, out = element(tag, named.get("class") or "", named.get("id") or "", named.get("role"), "hidden" in named)
+        if tag == "header" and re.search(r"/(article|main)\b", inside):
+            out = False  # it holds the article's title
+        self.open.append((tag, inside if tag in INLINE else f"{inside}/{name}", out or bool(self.open) and self.open[-1][2]))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
