@@ -8,7 +8,9 @@ to all anchors within distance 1 + 1 of its half, 16 at most, so each pair of
 near fingerprints meets at the anchor nearest to either, and fingerprints are
 compared only with those at the same anchor.
 
-Copies share one fingerprint and are compared once.
+Copies share one fingerprint and are compared once.  An anchor with very many
+unlike fingerprints is dealt out to blocks, and every two blocks meet in a task
+of their own, so no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +28,11 @@ SHINGLE = 3
 MAX_BITS = 3
 SEED = 42
 
+# Fingerprints of one anchor that are compared in one task; more are dealt out to blocks of about half as many.
+TOGETHER = 20_000
+# One in so many fingerprints is looked at to find such anchors.
+LOOKED_AT = 64
+
 
 def fingerprint(text: bytes | None, shingle: int = SHINGLE) -> int:
     """The 64 majority bits over the hashes of all shingles of ``text`` (UTF-8), repeats included."""
@@ -94,7 +101,29 @@ def tree_links(prints: list[int], max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def in_blocks(met: DataFrame, together: int, looked_at: int) -> DataFrame:
+    """``met`` (fingerprint, anchor) with ``part``; rows of crowded anchors are repeated once for each block.
+
+    Two fingerprints at one anchor share at least one part.  Crowded anchors
+    are found from a sample by hash; missing one costs memory, not links.
+    """
+    seen = met.where(F.pmod(F.xxhash64("fingerprint"), F.lit(looked_at)) == 0).groupBy("anchor").count()
+    crowded = land(
+        seen.where(F.col("count") * looked_at > together)
+        .select("anchor", F.ceil(2 * F.col("count") * looked_at / together).cast("int").alias("blocks")),
+        "crowded_anchors",
+    )
+    alone = F.lit(0).alias("part")
+    if crowded.isEmpty():
+        return met.select("fingerprint", "anchor", alone)
+    block = F.pmod(F.xxhash64("fingerprint", F.lit(1)), F.col("blocks")).cast("int")
+    # A part stands for two blocks, the lower one first.
+    parts = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
+    dealt = met.join(crowded, "anchor").select("fingerprint", "anchor", F.explode(parts).alias("part"))
+    return met.join(crowded, "anchor", "left_anti").select("fingerprint", "anchor", alone).unionByName(dealt)
+
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, together: int = TOGETHER, looked_at: int = LOOKED_AT) -> DataFrame:
     """Links (a, b) between the distinct values of ``prints`` (fingerprint) that connect all near ones."""
     if not 0 <= max_bits <= 3:
         raise ValueError("the anchors cover distances up to 3 bits")
@@ -110,11 +139,12 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
         return pa.array([[{"a": a, "b": b} for a, b in tree_links(g, max_bits)] for g in groups.to_pylist()], kind)
 
-    met = (
-        prints.select("fingerprint", F.explode(anchors(F.col("fingerprint"))).alias("anchor"))
-        .groupBy("anchor").agg(F.collect_list("fingerprint").alias("prints")).where(F.size("prints") > 1)
+    met = prints.select("fingerprint", F.explode(anchors(F.col("fingerprint"))).alias("anchor"))
+    groups = (
+        in_blocks(met, together, looked_at).repartition("anchor", "part")
+        .groupBy("anchor", "part").agg(F.collect_list("fingerprint").alias("prints")).where(F.size("prints") > 1)
     )
-    return met.select(F.inline(links(F.col("prints")))).distinct()
+    return groups.select(F.inline(links(F.col("prints")))).distinct()
 
 
 def near_groups(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
@@ -125,7 +155,7 @@ def near_groups(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MA
     Repeated rows stay; a null doc_id is never the smallest unless all are null.
     """
     own = land(documents.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    first = own.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    first = land(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
     rooted = first.join(
         components(near_links(first, max_bits)).withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
     ).withColumn("root", F.coalesce("root", "fingerprint"))

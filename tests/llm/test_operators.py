@@ -181,6 +181,33 @@ def test_anchors_meet_for_all_near_fingerprints():
         assert set(every[0][used[0]]) & set(every[1][used[1]])
 
 
+def test_crowded_anchors_keep_all_links(spark):
+    pick = random.Random(5)
+    # Neighbours of one fingerprint, so that some anchors see most of them, and a few far ones.
+    near = {sum(1 << bit for bit in pick.sample(range(0, 62, 3), pick.randint(0, 6))) for _ in range(400)}
+    prints = sorted(near | {pick.getrandbits(62) for _ in range(20)})
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+
+    def groups(pairs):
+        root = {p: p for p in prints}
+
+        def top(p):
+            while root[p] != p:
+                p = root[p]
+            return p
+
+        for a, b in pairs:
+            a, b = top(a), top(b)
+            root[max(a, b)] = min(a, b)
+        return {p: top(p) for p in prints}
+
+    exact = groups((a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 3)
+    for together in (20, 1_000):
+        links = [tuple(r) for r in simhash.near_links(table, together=together, looked_at=1).collect()]
+        assert all((a ^ b).bit_count() <= 3 for a, b in links)
+        assert groups(links) == exact
+
+
 def test_repeated_passages_against_brute_force(odd_documents):
     got = {r["doc_id"]: r for r in passages.remove_repeats(odd_documents).collect()}
     first: dict = {}
@@ -206,6 +233,21 @@ def test_toxicity_finds_disguised_words_and_spares_exceptions(spark, sf001):
     assert right / len(held) > 0.9
 
 
+def test_toxicity_scale_parts_the_kinds():
+    weight, length = np.array([9.0, 30.0, 4.0, 6.0, 0.0]), np.array([500.0, 9_000.0, 400.0, 9_000.0, 10.0])
+    toxic = np.array([1.0, 1.0, 0.0, 0.0, 0.0])
+    typical, enough = toxicity.choose_scale(weight, length, toxic)
+    assert ((weight / (1 + length / typical) >= enough) == (toxic == 1)).all()
+    nothing = np.zeros(0)
+    assert toxicity.choose_scale(nothing, nothing, nothing) == toxicity.choose_scale(np.zeros(2), np.ones(2), np.ones(2)) == (1_000.0, 1.0)
+    assert toxicity.Lexicon({}, []).enough == 1.0
+
+
+def test_toxicity_without_labels(spark):
+    empty = spark.createDataFrame([], "text string, toxic int")
+    assert toxicity.learn_lexicon(empty).weights == {}
+
+
 def test_page_extraction(spark):
     body = "<p>Main text &amp; more<br>of it.</p><div class='comments'><p>reader</p></div><p>Second <b>bold</b>\n\tpart"
     html = f"<html><head><title>t</title><script>'</p>'</script></head><body><nav>menu</nav><div class='post-%d'><h1>Title</h1>{body}</div><footer>end</footer>"
