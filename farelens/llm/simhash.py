@@ -120,7 +120,9 @@ def in_blocks(met: DataFrame, together: int, looked_at: int) -> DataFrame:
     # A part stands for two blocks, the lower one first.
     parts = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
     dealt = met.join(crowded, "anchor").select("fingerprint", "anchor", F.explode(parts).alias("part"))
-    return met.join(crowded, "anchor", "left_anti").select("fingerprint", "anchor", alone).unionByName(dealt)
+    others = met.join(crowded, "anchor", "left_anti").select("fingerprint", "anchor", alone)
+    # The joins may have brought each anchor's rows together; its parts go to different tasks.
+    return others.unionByName(dealt).repartition("anchor", "part")
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS, together: int = TOGETHER, looked_at: int = LOOKED_AT) -> DataFrame:
@@ -141,7 +143,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, together: int = TOGE
 
     met = prints.select("fingerprint", F.explode(anchors(F.col("fingerprint"))).alias("anchor"))
     groups = (
-        in_blocks(met, together, looked_at).repartition("anchor", "part")
+        in_blocks(met, together, looked_at)
         .groupBy("anchor", "part").agg(F.collect_list("fingerprint").alias("prints")).where(F.size("prints") > 1)
     )
     return groups.select(F.inline(links(F.col("prints")))).distinct()
