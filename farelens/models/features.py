@@ -92,8 +92,8 @@ def assign_split(table: DataFrame, test_pct: int = 20, folds: int = 5, seed: str
     )
 
 
-def encoder(levels: dict[str, list[str]], numeric: list[str] = NUMERIC, cols: list[str] = CATEGORICAL) -> PipelineModel:
-    """Fitted encoding stages: indicators for every level but the first, then one feature vector.
+def encoder(levels: dict[str, list[str]], numeric: list[str] = NUMERIC, cols: list[str] = CATEGORICAL):
+    """The indexers, the one-hot encoder and the assembler: indicators for every level but the first, then one feature vector.
 
     Each feature's indexer knows only the kept levels, so the dropped level,
     NULL and unseen values all fall in the extra "unknown" index, which

@@ -8,22 +8,21 @@ landing metadata or decoded quote rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.dates import parse_day
 from farelens.functions.text import ascii_fold, carrier_id
-from farelens.runtime import land, new_path, read_current, spread, write_version
+from farelens.runtime import land, new_path, read_current, write_version
 from farelens.sources.responses import (
     LANDING_KEY,
-    current_usable_landings,
+    META_COLUMNS,
     is_usable,
     landing_outcome,
     latest_first,
-    parse_body,
     parse_responses,
 )
-from farelens.sources.tables import QUOTE_COLUMNS, distinct_quotes, fare_quotes, quote_requests, quote_responses
+from farelens.sources.tables import QUOTE_COLUMNS, fare_quotes, quote_requests, quote_responses
 
 TIDY_COLUMNS = QUOTE_COLUMNS
 
@@ -72,14 +71,23 @@ FROM (SELECT DISTINCT * FROM quote_responses) GROUP BY 1, 2
 """
 
 
+FLAG_COLUMNS = [*META_COLUMNS, "outcome", "n_quotes"]
+
+
+def has_answer() -> Column:
+    """Whether a landing's ``outcome`` makes it usable."""
+    return F.col("outcome").isin("ok", "empty")
+
+
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Decoded landings with their ``outcome`` and, for usable ones, their number of quotes."""
+    flagged = parsed.withColumn("outcome", landing_outcome(F.col("status"), F.col("doc")))
+    return flagged.withColumn("n_quotes", F.when(has_answer(), F.size("doc.Quotes").cast("bigint")))
+
+
 def landing_flags(responses: DataFrame) -> DataFrame:
     """Distinct landings with their outcome and quote count, decided on the map side."""
-    doc = parse_body(F.col("body"))
-    outcome = landing_outcome(F.col("status"), doc)
-    n_quotes = F.when(outcome.isin("ok", "empty"), F.size(doc["Quotes"]).cast("bigint"))
-    return spread(responses).select(
-        "request_id", "attempt", "fetched_at", "status", outcome.alias("outcome"), n_quotes.alias("n_quotes")
-    ).distinct()
+    return with_outcome(parse_responses(responses)).select(*FLAG_COLUMNS).distinct()
 
 
 def pending_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -126,17 +134,17 @@ WHERE NOT coalesce(a.has_usable, false)
 def validate_quote_responses(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
     """Classify every distinct landing as ok, empty, http_error or malformed, with its quote count.
 
-    With ``write`` the malformed landings (with their bodies, for inspection)
-    go to a quarantine table and the counts per outcome to a small report.
+    With ``write`` the malformed landings go to a quarantine table with their
+    bodies, as they were landed, and the counts per outcome to a small report.
+    The bodies are found by the keys of the malformed landings, a short list.
     """
     responses = quote_responses(spark, folder)
     flags = landing_flags(responses)
-    out = flags.select("request_id", "attempt", "fetched_at", "status", "outcome", "n_quotes")
     if not write:
-        return out
-    landed = land(out, "landing_outcomes")
-    malformed = responses.join(landed.where(F.col("outcome") == "malformed").select(*LANDING_KEY), LANDING_KEY, "left_semi")
-    land(malformed.dropDuplicates(LANDING_KEY), "malformed_landings")
+        return flags
+    landed = land(flags, "landing_outcomes")
+    malformed = landed.where(F.col("outcome") == "malformed").select(*LANDING_KEY)
+    land(responses.join(malformed, LANDING_KEY, "left_semi"), "malformed_landings")
     land(landed.groupBy("outcome").agg(F.count(F.lit(1)).cast("bigint").alias("n_landings")), "landing_outcome_counts")
     return landed
 
@@ -153,7 +161,7 @@ FROM (SELECT DISTINCT * FROM quote_responses)
 
 def usable_documents(responses: DataFrame) -> DataFrame:
     """Distinct usable landings with their decoded documents (repeated copies collapse later)."""
-    parsed = parse_responses(spread(responses))
+    parsed = parse_responses(responses)
     return parsed.where(is_usable(F.col("status"), F.col("doc")))
 
 
@@ -224,8 +232,11 @@ def first_by_id(arr: Column, field: str) -> Column:
     return F.map_from_arrays(F.transform(first, lambda e: e[field]), first)
 
 
-def tidy_quotes(docs: DataFrame) -> DataFrame:
-    """Table function from decoded landings to tidy quote rows, one per element of ``Quotes``.
+def decode_landings(responses: DataFrame) -> DataFrame:
+    """Every landing decoded once: its metadata, outcome and quote count beside one row per tidy quote.
+
+    A landing without quotes keeps one row, with ``is_quote`` false, so the
+    result also tells which landings were empty, failed or malformed.
 
     Places and carriers are looked up inside each landing's own document, so
     ids never match across responses and no join or shuffle is needed.  Each
@@ -234,10 +245,9 @@ def tidy_quotes(docs: DataFrame) -> DataFrame:
     per response; every quote then reads its place and carriers from those
     maps before the quote array is exploded.
     """
-    keyed = docs.select(
-        *LANDING_KEY,
-        "fetched_at",
-        F.col("doc.Quotes").alias("quotes"),
+    keyed = with_outcome(parse_responses(responses)).select(
+        *FLAG_COLUMNS,
+        F.when(has_answer(), F.col("doc.Quotes")).alias("quotes"),
         first_by_id(F.col("doc.Places"), "PlaceId").alias("places"),
         first_by_id(F.col("doc.Carriers"), "CarrierId").alias("carriers"),
     )
@@ -260,31 +270,44 @@ def tidy_quotes(docs: DataFrame) -> DataFrame:
             in_carrier["Name"].alias("carrier_in"),
         )
 
-    rows = keyed.select(*LANDING_KEY, "fetched_at", F.inline(F.transform(F.col("quotes"), one)))
-    return rows.withColumn("city", ascii_fold(F.col("city_raw"))).withColumn("country", ascii_fold(F.col("country_raw")))
+    rows = keyed.select(*FLAG_COLUMNS, F.explode_outer(F.transform(F.col("quotes"), one)).alias("quote"))
+    rows = rows.select(*FLAG_COLUMNS, F.col("quote").isNotNull().alias("is_quote"), "quote.*")
+    return rows.withColumns({"city": ascii_fold(F.col("city_raw")), "country": ascii_fold(F.col("country_raw"))}).drop(
+        "city_raw", "country_raw"
+    )
+
+
+def latest_of_each_request(rows: DataFrame) -> DataFrame:
+    """The rows of each request's latest usable landing: by fetch time, then highest attempt.
+
+    Rows without a fetch time count as older than any landing.  A request has
+    a few landings of a few hundred quotes, so its window stays small, and the
+    shuffle by request also serves a later removal of repeats.  Unusable
+    landings are dropped behind the window: a filter before it would be
+    pushed below the decoding and decode every body again.
+    """
+    newest = F.max(F.when(has_answer(), latest_first())).over(Window.partitionBy("request_id"))
+    ranked = rows.withColumn("newest", newest)
+    return ranked.where(has_answer() & latest_first().eqNullSafe(F.col("newest"))).drop("newest")
 
 
 def current_tidy_quotes(responses: DataFrame) -> DataFrame:
     """Tidy quotes of each request's current usable landing (latest fetch, then highest attempt)."""
-    parsed = parse_responses(spread(responses))
-    usable = parsed.where(is_usable(F.col("status"), F.col("doc")))
-    winners = current_usable_landings(parsed).select("request_id", F.col("attempt").alias("win_attempt"))
-    rows = tidy_quotes(usable)
-    # Joined on request_id alone and filtered on the attempt, the rows stay
-    # partitioned by request_id, which also serves the de-duplication below.
-    current = rows.join(winners, "request_id").where(F.col("attempt") == F.col("win_attempt"))
-    return current.select(*TIDY_COLUMNS).distinct()
-
-
-def ingest_responses(responses: DataFrame, table_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
-    """Tidy quote table from landed responses; optionally written, with a quarantine of bad landings."""
-    tidy = current_tidy_quotes(responses)
-    if quarantine_path is not None:
-        flags = landing_flags(responses).where(F.col("outcome").isin("http_error", "malformed"))
-        flags.write.mode("errorifexists").parquet(quarantine_path)
-    if table_path is None:
-        return tidy
-    tidy.write.mode("errorifexists").parquet(table_path)
+    return _current_quotes(decode_landings(responses))
+
+
+def _current_quotes(decoded: DataFrame) -> DataFrame:
+    return latest_of_each_request(decoded).where("is_quote").select(*TIDY_COLUMNS).distinct()
+
+
+def ingest_responses(responses: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Write the tidy quote table of landed responses, and the landings that gave none for an error.
+
+    The decoded landings are written first, so both tables come from one pass over the bodies.
+    """
+    decoded = land(decode_landings(responses), "decoded_landings")
+    decoded.where(~has_answer()).select(*FLAG_COLUMNS).distinct().write.mode("errorifexists").parquet(quarantine_path)
+    _current_quotes(decoded).write.mode("errorifexists").parquet(table_path)
     return responses.sparkSession.read.parquet(table_path)
 
 
@@ -339,22 +362,36 @@ LEFT JOIN c1 ci ON ci.request_id = q.request_id AND ci.carrier_id = q.q.InboundL
 INGEST_TIDY_QUOTES_SQL = _ingest_sql()
 
 
+def merge_landings(table: DataFrame, responses: DataFrame) -> DataFrame:
+    """``table`` with every request's rows taken from its latest usable landing.
+
+    Beside the quotes and their ``source``, each row keeps the attempt and
+    fetch time of its landing, and a landing without quotes keeps one row with
+    ``is_quote`` false.  A landing that is merged late but was fetched earlier
+    therefore never replaces newer rows, and merging the same landings again
+    changes nothing.  Rows that never had a landing are older than any.
+    """
+    never_landed = {"source": F.lit("archive"), "outcome": F.lit("ok"), "is_quote": F.lit(True),
+                    "attempt": F.lit(None).cast("int"), "fetched_at": F.lit(None).cast("timestamp_ntz")}
+    table = table.withColumns({name: value for name, value in never_landed.items() if name not in table.columns})
+    columns = [*TIDY_COLUMNS, *never_landed]
+    landed = decode_landings(responses).withColumn("source", F.lit("landed"))
+    return latest_of_each_request(table.select(*columns).unionByName(landed.select(*columns))).distinct()
+
+
+def merged_quotes(table: DataFrame) -> DataFrame:
+    """The quotes of a merged table with their ``source``."""
+    return table.where("is_quote").select(*TIDY_COLUMNS, "source")
+
+
 def upsert_quotes(archive: DataFrame, responses: DataFrame) -> DataFrame:
     """Merge current landings into an archived tidy table, request by request.
 
     Every request with a usable landing takes its landed rows (source
     ``landed``), even when that landing holds no quotes; the archive keeps the
-    other requests (source ``archive`` unless the archive already carries a
-    source).  Applying the same landings again gives the same table.
+    other requests (source ``archive``).
     """
-    landed = current_tidy_quotes(responses).withColumn("source", F.lit("landed"))
-    replaced = current_usable_landings(parse_responses(responses)).select("request_id")
-    if "source" not in archive.columns:
-        archive = distinct_quotes(archive).withColumn("source", F.lit("archive"))
-    else:
-        archive = archive.select(*TIDY_COLUMNS, "source").distinct()
-    kept = archive.join(replaced, "request_id", "left_anti")
-    return kept.select(*TIDY_COLUMNS, "source").unionByName(landed.select(*TIDY_COLUMNS, "source"))
+    return merged_quotes(merge_landings(archive, responses))
 
 
 def upsert_table(table_dir: str, archive: DataFrame, responses: DataFrame) -> DataFrame:
@@ -363,10 +400,8 @@ def upsert_table(table_dir: str, archive: DataFrame, responses: DataFrame) -> Da
     The base is the table's current version when it has one, else ``archive``.
     The new version becomes visible only once completely written.
     """
-    spark = responses.sparkSession
-    base = read_current(spark, table_dir)
-    merged = upsert_quotes(archive if base is None else base, responses)
-    return write_version(merged, table_dir)
+    base = read_current(responses.sparkSession, table_dir)
+    return merged_quotes(write_version(merge_landings(archive if base is None else base, responses), table_dir))
 
 
 def upsert_tidy_quotes(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:

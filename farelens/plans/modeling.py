@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from farelens.functions import dates, numbers, text
+from farelens.models import adaboost, features
 from farelens.models import estimators as est
 from farelens.models.adaboost import AdaBoostR2, AdaBoostR2Model
 from farelens.models.evaluation import metric_columns, regression_metrics
@@ -35,8 +37,10 @@ from farelens.models.features import (
     level_lists,
     slot_names,
 )
+from farelens.plans import distances
 from farelens.plans.distances import ENRICHED_QUOTES_QUERY, enriched_quotes
 from farelens.runtime import (
+    code_fingerprint,
     completed_attempt,
     derived_table,
     ensure_checkpoint_dir,
@@ -45,6 +49,7 @@ from farelens.runtime import (
     mark_complete,
     shared_dir,
 )
+from farelens.sources import pages, tables
 
 FOLDS = 5
 MODEL_NAMES = ["mean_baseline", "ols", "lasso", "random_forest", "gradient_boosting", "adaboost"]
@@ -54,8 +59,8 @@ PARALLEL_FITS = 8
 def model_table(spark: SparkSession, folder: str) -> DataFrame:
     """The model table with ``split`` and ``fold``, landed so every later fit scans written files.
 
-    It is built once per identity of the input tables and reused by every
-    model job on the same inputs.
+    It is built once per identity of the input tables and of the deriving
+    code, and reused by every model job on the same inputs.
     """
     key = _input_fingerprint(spark, folder)
     return derived_table(spark, "model_table", key, lambda: assign_split(build_features(enriched_quotes(spark, folder))))
@@ -127,8 +132,9 @@ class Prepared:
 
 
 def _input_fingerprint(spark: SparkSession, folder: str) -> str:
-    """Identity of the input tables: path, size and modification time of their files."""
-    return input_fingerprint(spark, [f"{folder.rstrip('/')}/{n}.parquet" for n in ("fare_quotes", "distance_pages")])
+    """Identity of the tables behind the model table and of the code that derives it."""
+    tables_read = input_fingerprint(spark, [f"{folder.rstrip('/')}/{n}.parquet" for n in ("fare_quotes", "distance_pages")])
+    return f"{tables_read}-{code_fingerprint(dates, numbers, text, pages, tables, features, distances)}"
 
 
 # Rows per partition of the cached training rows: small enough that every
@@ -205,7 +211,7 @@ def _settings(name: str, lasso_alpha: float | None, overrides: dict) -> str:
 
 
 def _model_path(spark: SparkSession, prep: Prepared, name: str, fold: int | None, settings: str) -> str:
-    key = hashlib.sha1(f"{prep.fingerprint}|{fold}|{settings}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{prep.fingerprint}|{code_fingerprint(est, adaboost)}|{fold}|{settings}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/farelens/models/{name}-{'all' if fold is None else f'fold{fold}'}-{key}"
 
 

@@ -62,19 +62,6 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer partitions than the cluster has cores one partition per core.
-
-    Tables of large rows (raw response bodies, say) can come out of the scan
-    as a handful of partitions.  A large input already has far more
-    partitions than cores and is left alone, so it never pays this shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -160,6 +147,14 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def code_fingerprint(*modules) -> str:
+    """Identity of the code in ``modules``, so that results saved by other code are not reused."""
+    import hashlib
+    import inspect
+
+    return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()[:16]
+
+
 def derived_table(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     """A table derived from fixed inputs, built once per ``key`` and reused by later jobs.
 

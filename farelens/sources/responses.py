@@ -65,9 +65,23 @@ def parse_body(body: Column, schema: T.StructType = RESPONSE_SCHEMA) -> Column:
     return F.when(is_object, F.from_json(body, schema))
 
 
-def parse_responses(responses: DataFrame, schema: T.StructType = RESPONSE_SCHEMA) -> DataFrame:
+def quote_elements(body: Column, doc: Column) -> Column:
+    """The ``Quotes`` array of a decoded body, NULL unless it is an array.
+
+    ``from_json`` gives up on the whole array when one element is no quote.
+    Only such a body is read again, element by element; what is no quote
+    becomes NULL there.
+    """
+    elements = F.try_variant_get(F.try_parse_json(body), "$.Quotes", "array<variant>")
+    quote = QUOTE_SCHEMA.simpleString()
+    return F.coalesce(doc["Quotes"], F.transform(elements, lambda e: F.try_variant_get(e, "$", quote)))
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
     """Landing metadata plus the decoded document ``doc``; the raw body is dropped."""
-    return responses.select(*META_COLUMNS, parse_body(F.col("body"), schema).alias("doc"))
+    decoded = responses.select(*META_COLUMNS, "body", parse_body(F.col("body")).alias("doc"))
+    quotes = F.when(F.col("doc").isNotNull(), quote_elements(F.col("body"), F.col("doc")))
+    return decoded.select(*META_COLUMNS, F.col("doc").withField("Quotes", quotes).alias("doc"))
 
 
 def is_usable(status: Column, doc: Column) -> Column:
@@ -89,14 +103,3 @@ def landing_outcome(status: Column, doc: Column) -> Column:
 def latest_first(fetched_at: str = "fetched_at", attempt: str = "attempt") -> Column:
     """Struct whose maximum picks the latest landing: by fetch time, then highest attempt."""
     return F.struct(F.col(fetched_at).alias("fetched_at"), F.col(attempt).alias("attempt"))
-
-
-def current_usable_landings(parsed: DataFrame) -> DataFrame:
-    """Per request, the ``(request_id, attempt)`` of its latest usable landing.
-
-    The choice is made from metadata alone: a grouped maximum over small
-    rows, combined map-side.  Joining its result back selects the documents.
-    """
-    usable = parsed.where(is_usable(F.col("status"), F.col("doc"))).select("request_id", "attempt", "fetched_at")
-    best = usable.groupBy("request_id").agg(F.max(latest_first()).alias("b"))
-    return best.select("request_id", F.col("b.attempt").alias("attempt"), F.col("b.fetched_at").alias("fetched_at"))

@@ -19,21 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.plans.landing import TIDY_COLUMNS, landing_flags, tidy_quotes
-from farelens.sources.responses import LANDING_KEY, is_usable, latest_first, parse_responses
-from farelens.runtime import spread
+from farelens.plans.landing import FLAG_COLUMNS, TIDY_COLUMNS, decode_landings, has_answer
+from farelens.sources.responses import LANDING_KEY, latest_first
 from farelens.sources.tables import QUOTE_RESPONSES_SCHEMA, table_path
 
 
-def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files of one micro-batch, so that a long backlog is worked off in steps.
+FILES_PER_TRIGGER = 200
+
+
+def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The landing log read as a stream of Parquet files with its declared schema.
 
     ``source`` is a folder or a glob of files; new files are picked up as
     they appear.
     """
-    reader = spark.readStream.schema(QUOTE_RESPONSES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(QUOTE_RESPONSES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
@@ -45,16 +46,14 @@ def table_glob(folder: str, name: str) -> str:
 
 def write_batch(batch: DataFrame, batch_id: int, log_dir: str) -> None:
     """Append one micro-batch to the ingest log; a replay appends equal rows, which readers collapse."""
-    batch = spread(batch).persist()
-    parsed = parse_responses(batch)
-    usable = parsed.where(is_usable(F.col("status"), F.col("doc")))
+    decoded = decode_landings(batch).persist()
     part = f"batch={batch_id:010d}"
-    tidy = tidy_quotes(usable).select(*LANDING_KEY, "fetched_at", *TIDY_COLUMNS[1:]).distinct()
+    tidy = decoded.where("is_quote").select(*LANDING_KEY, "fetched_at", *TIDY_COLUMNS[1:]).distinct()
     tidy.write.mode("append").parquet(f"{log_dir}/rows/{part}")
-    usable.select(*LANDING_KEY, "fetched_at").distinct().write.mode("append").parquet(f"{log_dir}/landings/{part}")
-    bad = landing_flags(batch).where(F.col("outcome").isin("http_error", "malformed"))
-    bad.write.mode("append").parquet(f"{log_dir}/quarantine/{part}")
-    batch.unpersist()
+    usable = decoded.where(has_answer()).select(*LANDING_KEY, "fetched_at").distinct()
+    usable.write.mode("append").parquet(f"{log_dir}/landings/{part}")
+    decoded.where(~has_answer()).select(*FLAG_COLUMNS).distinct().write.mode("append").parquet(f"{log_dir}/quarantine/{part}")
+    decoded.unpersist()
 
 
 def start_ingest(stream: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

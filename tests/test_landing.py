@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farelens.plans.landing import current_tidy_quotes, landing_flags, upsert_quotes, upsert_table
 from farelens.runtime import new_path
 from farelens.sources.responses import landing_outcome, parse_body
+from farelens.sources.tables import quote_responses
 
 SCHEMA = "request_id bigint, attempt int, fetched_at timestamp_ntz, status int, body string"
 
@@ -95,3 +96,31 @@ def test_only_a_whole_json_object_is_well_formed(spark):
     outcome = landing_outcome(F.lit(200), parse_body(F.col("body")))
     assert {r["body"]: r["outcome"] for r in rows.select("body", outcome.alias("outcome")).collect()} == bodies
     assert [r[0] for r in rows.limit(0).select(parse_body(F.col("body"))).collect()] == []
+
+
+def test_any_array_of_quotes_counts(spark):
+    # Made-up bodies: elements that are no quotes still count, and the real quote beside them is kept.
+    rows = [(1, 1, T0, 200, '{"Quotes": [1, 2, 3]}'), (2, 1, T0, 200, json.dumps({"Quotes": [quote(7, 2, [10], [10]), 5]})),
+            (3, 1, T0, 200, '{"Quotes": "[1]"}'), (4, 1, T0, 200, '{"Quotes": null}')]
+    df = landings(spark, rows)
+    flags = {r["request_id"]: (r["outcome"], r["n_quotes"]) for r in landing_flags(df).collect()}
+    assert flags == {1: ("ok", 3), 2: ("ok", 2), 3: ("malformed", None), 4: ("malformed", None)}
+    assert {(r["request_id"], r["quote_id"]) for r in current_tidy_quotes(df).collect()} == {(1, None), (2, 7), (2, None)}
+
+
+def test_late_older_landing_never_replaces_newer_rows(spark):
+    archive = current_tidy_quotes(landings(spark, [(9, 1, T0, 200, body([quote(1, 2, [10], [10])]))]))
+    hour = dt.timedelta(hours=1)
+    one = lambda qid, request, attempt, at: (request, attempt, at, 200, body([quote(qid, 2, [10], [10])]))
+    table = new_path(spark, "test_upsert_late")
+    upsert_table(table, archive, landings(spark, [one(5, 1, 2, T0), (2, 2, T0, 200, body([]))]))
+    late = upsert_table(table, archive, landings(spark, [one(4, 1, 1, T0 - hour), one(4, 2, 1, T0 - hour)]))
+    assert {(r["request_id"], r["quote_id"], r["source"]) for r in late.collect()} == {(9, 1, "archive"), (1, 5, "landed")}
+    newer = upsert_table(table, archive, landings(spark, [one(6, 1, 3, T0 + hour)]))
+    assert {(r["request_id"], r["quote_id"]) for r in newer.collect()} == {(9, 1), (1, 6)}
+
+
+def test_bodies_are_decoded_once(spark, sf0001):
+    responses = quote_responses(spark, sf0001)
+    plan = current_tidy_quotes(responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
