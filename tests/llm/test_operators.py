@@ -154,6 +154,23 @@ def test_quality_counts_and_verdicts(spark, odd_documents):
     assert quality.judge(documents.limit(0), trusted).count() == 0
 
 
+@pytest.mark.parametrize("common", [quality.COMMON, 500])
+def test_quality_scores_tell_all_words_apart(spark, monkeypatch, common):
+    monkeypatch.setattr(quality, "COMMON", common)
+    # Made-up texts with 40,000 words of their own beside shared ones; one row is repeated.
+    texts = {i: " ".join([f"w{i}x{j}" for j in range(1000)] + made_up_words(200, i % 4).split() * 2) for i in range(40)}
+    rows = [(i, text) for i, text in texts.items()] + [(3, texts[3])]
+    trusted = spark.createDataFrame([(i,) for i in range(0, 40, 4)], "doc_id long")
+    n = Counter(w for _, text in rows for w in text.split())
+    t = Counter(w for i, text in rows if i % 4 == 0 for w in text.split())
+    share = t.total() / n.total()
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string"), trusted).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        ratios = [np.log((t[w] + quality.PRIOR_WORDS) / (n[w] * share + quality.PRIOR_WORDS)) for w in texts[r["doc_id"]].split()]
+        assert r["score"] == pytest.approx(np.mean(ratios), abs=1e-6)
+
+
 def test_simhash_groups_against_all_pairs(odd_documents):
     got = simhash.near_groups(odd_documents).collect()
     assert len(got) == odd_documents.count()
