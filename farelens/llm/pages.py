@@ -2,7 +2,8 @@
 
 Each page names the container that holds its text: the innermost element with
 most of the text outside menus, notices and the like, as a path of tags and
-classes with numbers generalised.  Spark counts these votes by host.  Every
+classes with numbers generalised, or the element around it that also holds
+the title and paragraphs beside it.  Spark counts these votes by host.  Every
 page is then read again, and the text inside the host's winning path is taken.
 """
 
@@ -112,7 +113,7 @@ class Page(HTMLParser):
             self.parts.append(data)
 
     def container(self) -> str:
-        """Path of the innermost element with most of the text, or of the article or main element around it."""
+        """Path of the innermost element with most of the text and what belongs to it, or of the article or main element around it."""
         held: dict[str, int] = {}
         for path, text in self.blocks:
             at = 0
@@ -123,7 +124,17 @@ class Page(HTMLParser):
         enough = MOST * sum(len(text) for _, text in self.blocks)
         best = max((p for p, n in held.items() if n >= enough), key=lambda p: (p.count("/"), held[p], p), default="")
         whole = re.match(r".*?/(article|main)\b[^/]*", best)
-        return whole[0] if whole else re.sub(r"(/(p|h\d|li|ul|ol|blockquote|pre)\b[^/]*)+$", "", best)
+        return whole[0] if whole else self.with_neighbours(re.sub(r"(/(p|h\d|li|ul|ol|blockquote|pre)\b[^/]*)+$", "", best))
+
+    def with_neighbours(self, best: str) -> str:
+        """The outermost element around ``best`` that holds a title, or headings and paragraphs of its own, beside it."""
+        up = best
+        while up:
+            up = up.rpartition("/")[0]
+            beside = (p[len(up) :] for p, _ in self.blocks if p.startswith(f"{up}/") and p != best and not p.startswith(f"{best}/"))
+            if up and any(re.match(r"/(p|h\d|ul|ol|blockquote|pre|figure)\b|.*/h1\b", p) for p in beside):
+                best = up
+        return best
 
     def text(self, path: str | None) -> str:
         """Blocks inside ``path``, one a line; inside the page's own container if ``path`` has none."""

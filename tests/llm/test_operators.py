@@ -274,6 +274,13 @@ def test_page_extraction(spark):
     assert (got[3]["text"], got[4]["text"], got[5]["text"]) == ("", "", "plain words")
 
 
+def test_page_text_keeps_title_and_lead_beside_the_body():
+    body = "".join(f"<p>{made_up_words(40, i)}</p>" for i in range(5))
+    for title in ("<h1>Title</h1>", "<div class='top'><h1>Title</h1></div>"):
+        page = pages.Page(f"<body><div class='site-menu'>menu</div><div class='post'>{title}<p class='lead'>Lead</p><div class='body'>{body}</div></div><div class='links'>more</div></body>")
+        assert page.text(page.container()).split("\n") == ["Title", "Lead", *(made_up_words(40, i) for i in range(5))]
+
+
 def test_vector_search_recall_and_odd_vectors(spark, sf001):
     table = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding")
     odd = [(-1, None), (-2, [0.0] * 64), (-3, [float("nan")] * 64), (-4, [None] * 64)]
