@@ -32,20 +32,22 @@ LEFT_OUT_WORDS = set(
     "breadcrumbs cookie cookies consent gdpr notice popup modal overlay comment comments disqus respond share sharing social related "
     "recommended newsletter subscribe signup login footer header masthead widget toolbar pagination pager".split()
 )
+# Of these, words for what readers write, which can be longer than the article.
+TALK_WORDS = set("comment comments disqus respond".split())
 # A paragraph ends where one of these begins.
 ENDS_PARAGRAPH = set("p div ul ol dl table h1 h2 h3 h4 h5 h6 blockquote pre section article hr figure address main form nav header footer aside".split())
 
 
 @functools.lru_cache(maxsize=10_000)
-def element(tag: str, kinds: str, own_id: str, role: str | None, hidden: bool) -> tuple[str, bool]:
-    """An element's step in a path, and whether it holds no article text."""
+def element(tag: str, kinds: str, own_id: str, role: str | None, hidden: bool) -> tuple[str, bool, frozenset[str]]:
+    """An element's step in a path, whether it holds no article text, and the words that speak against it."""
     name = ".".join([tag, *sorted(re.sub(r"\d+", "#", kinds).split())])
     if tag in LEFT_OUT or role in LEFT_OUT_ROLES or hidden:
-        return name, True
+        return name, True, frozenset()
     if tag in ("html", "body", "main"):
-        return name, False
-    words = set(re.split(r"[^a-z]+", f"{kinds} {own_id}".lower()))
-    return name, bool(words & ({"comment", "comments"} if tag == "article" else LEFT_OUT_WORDS))
+        return name, False, frozenset()
+    words = frozenset(re.split(r"[^a-z]+", f"{kinds} {own_id}".lower())) & ({"comment", "comments"} if tag == "article" else LEFT_OUT_WORDS)
+    return name, bool(words) and tag in INLINE, words
 
 
 class Page(HTMLParser):
@@ -53,12 +55,14 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, left out
-        self.blocks: list[tuple[str, str]] = []  # path, text
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, path, left out, doubtful elements around it
+        self.doubtful: list[bool] = []  # for each element with a word against it, whether that is a word for comments
+        self.found: list[tuple[str, str, tuple[int, ...]]] = []  # path, text, doubtful elements around it
         self.parts: list[str] = []
         self.feed(html)
         self.close()
         self.end_block()
+        self.blocks = self.kept_blocks()  # path, text
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers, which the base class counts here, are not needed
@@ -66,19 +70,41 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.blocks.append((self.path, text))
+                self.found.append((self.path, text, self.doubts))
             self.parts = []
 
+    def kept_blocks(self) -> list[tuple[str, str]]:
+        """The blocks outside doubtful elements, but inside those that turn out to wrap the article.
+
+        As long as no article or main element is left, the outermost doubtful
+        element with over half of the text, comments aside, is such a wrapper.
+        One named after comments must hold the page's title too.
+        """
+        wrappers: set[int] = set()
+        kept = lambda: ((path, text) for path, text, doubts in self.found if wrappers.issuperset(doubts))
+        for i, talk in enumerate(self.doubtful):
+            if any(re.search(r"/(article|main)\b", path) for path, _ in kept()):
+                break
+            said = [b for b in self.found if not any(self.doubtful[d] and d != i and d not in wrappers for d in b[2])]
+            inside = [b for b in said if i in b[2]]
+            if 2 * sum(len(b[1]) for b in inside) > sum(len(b[1]) for b in said) and (not talk or any("/h1" in b[0] for b in inside)):
+                wrappers.add(i)
+        return list(kept())
+
     @property
     def path(self) -> str:
         return self.open[-1][1] if self.open else ""
 
+    @property
+    def doubts(self) -> tuple[int, ...]:
+        return self.open[-1][3] if self.open else ()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE and not attrs:
             if tag == "br":
                 self.parts.append(" ")
             elif tag not in VOID:
-                self.open.append((tag, self.path, bool(self.open) and self.open[-1][2]))
+                self.open.append((tag, self.path, bool(self.open) and self.open[-1][2], self.doubts))
             return
         if tag not in INLINE:
             self.end_block()
@@ -89,10 +115,14 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         named, inside = dict(attrs), self.path
-        name, out = element(tag, named.get("class") or "", named.get("id") or "", named.get("role"), "hidden" in named)
+        name, out, words = element(tag, named.get("class") or "", named.get("id") or "", named.get("role"), "hidden" in named)
         if tag == "header" and re.search(r"/(article|main)\b", inside):
-            out = False  # it holds the article's title
-        self.open.append((tag, inside if tag in INLINE else f"{inside}/{name}", out or bool(self.open) and self.open[-1][2]))
+            out, words = False, frozenset()  # it holds the article's title
+        out, doubts = out or bool(self.open) and self.open[-1][2], self.doubts
+        if words and not out:
+            doubts += (len(self.doubtful),)
+            self.doubtful.append(bool(words & TALK_WORDS))
+        self.open.append((tag, inside if tag in INLINE else f"{inside}/{name}", out, doubts))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:

@@ -281,6 +281,18 @@ def test_page_text_keeps_title_and_lead_beside_the_body():
         assert page.text(page.container()).split("\n") == ["Title", "Lead", *(made_up_words(40, i) for i in range(5))]
 
 
+@pytest.mark.parametrize("wrapper", ["class='layout has-sidebar'", "id='page-with-menu'", "class='comments-open'"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_page_text_inside_a_wrapper_named_after_its_menu(wrapper, tag):
+    text = made_up_words(60, 1)
+    aside = f"<div class='sidebar'><p>{made_up_words(20, 2)}</p></div><div class='comments'><p>{made_up_words(300, 3)}</p></div>"
+    page = pages.Page(f"<body><div {wrapper}><{tag}><h1>Title</h1><p>{text}</p></{tag}>{aside}</div></body>")
+    assert page.text(page.container()) == f"Title\n{text}"
+    # Comments longer than the text stay out where they do not wrap it.
+    page = pages.Page(f"<body><{tag}><h1>Title</h1><p>{text}</p></{tag}>{aside}</body>")
+    assert page.text(page.container()) == f"Title\n{text}"
+
+
 def test_vector_search_recall_and_odd_vectors(spark, sf001):
     table = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding")
     odd = [(-1, None), (-2, [0.0] * 64), (-3, [float("nan")] * 64), (-4, [None] * 64)]
