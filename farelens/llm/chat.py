@@ -2,11 +2,10 @@
 
 An example's context is all that came before the reply in its conversation,
 and only the reply is trained on.  Written out in full, the examples of a
-conversation of n turns repeat its text n / 2 times.  ``prefix_examples``
-therefore gives each example the part of its context that is new since the
-previous reply: the contexts of a conversation share one rendered text, and
-the table grows with the turns.  ``with_context`` writes the contexts out for
-a trainer that wants whole strings.
+conversation of n turns repeat its text up to n / 2 times.  ``full_examples``
+writes them so, for a trainer that wants whole strings.  ``prefix_examples``
+gives each example only the part of its context that is new since the previous
+reply, for storage that grows with the turns.
 
 A turn is rendered as ``<|im_start|>role<|im_sep|>text<|im_end|>``.  Control
 strings inside texts and roles get a backslash after their first character,
@@ -81,38 +80,43 @@ def with_context(examples: DataFrame) -> DataFrame:
     """Each example of ``prefix_examples`` with its ``context`` written out in full.
 
     The output of a conversation grows with the square of its length, which is
-    what whole strings cost.  Rows without a reply are left out.
+    what whole strings cost.  The row of the turns after the last reply has the
+    whole conversation as its context.
     """
     before = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.array_join(F.collect_list(F.concat("prompt", "reply", F.lit(END))).over(before), "")
-    return examples.withColumn("context", F.concat(earlier, "prompt")).where(F.col("reply").isNotNull())
+    return examples.withColumn("context", F.concat(earlier, "prompt"))
+
+
+def full_examples(turns: DataFrame) -> DataFrame:
+    """``prefix_examples`` of ``turns`` with ``context``, all that came before the reply, in place of the prompt."""
+    return with_context(prefix_examples(turns)).drop("prompt")
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """Per conversation, what its examples hold once the template is undone.
+    """Per conversation, what its full examples hold once the template is undone.
 
     Returns conv_id, n_turns, turns_sha256 (hex digest of role, newline, text,
     newline of every turn), loss_chars and loss_sha256 (length and digest of
-    the trainable text) and formatted_chars (length of the rendered text).  Equal digests before and
-    after formatting prove that nothing was lost or changed.
+    the trainable text) and formatted_chars (length of all examples, each with
+    its whole context).  Equal digests before and after formatting prove that
+    nothing was lost or changed.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("example", "prompt", "reply")))
-    closed = lambda e: F.concat(e["prompt"], F.coalesce(F.concat(e["reply"], F.lit(END)), F.lit("")))
+    replies = F.sort_array(F.collect_list(F.struct("example", "reply")))
+    whole = F.concat("context", F.coalesce(F.concat("reply", F.lit(END)), F.lit("")))
     text = F.col("text")
     plain = unescape(F.replace(F.replace(F.replace(text, F.lit(START), F.lit("")), F.lit(SEP), F.lit("\n")), F.lit(END), F.lit("\n")))
     return (
-        examples.groupBy("conv_id").agg(ordered.alias("examples"))
-        .select(
-            "conv_id",
-            F.array_join(F.transform("examples", closed), "").alias("text"),
-            unescape(F.array_join(F.transform("examples", lambda e: e["reply"]), "")).alias("loss"),
-        )
+        examples.withColumn("whole", whole).groupBy("conv_id")
+        # The last example holds every turn.
+        .agg(F.max_by("whole", "example").alias("text"), replies.alias("replies"), F.sum(F.length("whole")).alias("formatted_chars"))
+        .select("conv_id", "text", "formatted_chars", unescape(F.array_join(F.transform("replies", lambda e: e["reply"]), "")).alias("loss"))
         .select(
             "conv_id",
             F.regexp_count("text", F.lit(re.escape(END))).cast("long").alias("n_turns"),
             F.sha2(plain, 256).alias("turns_sha256"),
             F.length("loss").cast("long").alias("loss_chars"),
             F.sha2("loss", 256).alias("loss_sha256"),
-            F.length("text").cast("long").alias("formatted_chars"),
+            "formatted_chars",
         )
     )

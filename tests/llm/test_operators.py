@@ -46,8 +46,9 @@ def test_chat_round_trip(spark):
         (1, 3, "assistant", "second"), (1, 4, "user", None), (2, 0, "user", "no reply"), (3, None, None, "x"), (3, 5, "assistant", ""),
         (3, 5, "assistant", ""), (4, 1, "assistant", "later"), (4, 1, "assis<|im_sep|>tant", "earlier"),
     ]
-    examples = chat.prefix_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
-    got = {r["conv_id"]: r for r in chat.read_back(examples).collect()}
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    examples = chat.prefix_examples(table)
+    got = {r["conv_id"]: r for r in chat.read_back(chat.full_examples(table)).collect()}
     told = defaultdict(list)
     for conv, turn, role, text in sorted(turns, key=lambda t: (t[0], t[1] is not None, t[1] or 0, t[2] or "", t[3] or "")):
         told[conv].append((role or "", text or ""))
@@ -60,6 +61,9 @@ def test_chat_round_trip(spark):
     assert full[1, 1]["context"] == full[1, 0]["context"] + full[1, 0]["reply"] + "<|im_end|><|im_start|>assistant<|im_sep|>"
     assert all(len(r["context"]) == r["context_chars"] for r in full.values())
     assert (full[1, 1]["context_turns"], full[1, 1]["reply"]) == (3, "second")
+    for conv in told:
+        lengths = [len(r["context"]) + (0 if r["reply"] is None else len(r["reply"] + "<|im_end|>")) for (c, _), r in full.items() if c == conv]
+        assert got[conv]["formatted_chars"] == sum(lengths)
 
 
 def test_bpe_agrees_with_tiktoken_and_decodes():
