@@ -2,34 +2,35 @@
 
 The model table is derived from the enriched quotes and landed once; its
 category levels are learned on the whole table before splitting.  Training
-rows are cached once for all fits.  Cross-validation fits run concurrently
-from a thread pool, each one a distributed Spark job, so small fits overlap
-instead of queueing.  Fitted models are saved below the shared folder, keyed
+rows are cached once for all fits.  The fits of a tree ensemble for all folds
+grow together; others run concurrently from a thread pool, each one a
+distributed Spark job.  Fitted models are saved below the shared folder, keyed
 by their inputs and settings, and reused by later jobs on the same inputs.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel, RandomForestRegressionModel
+from pyspark import RDD
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from farelens.functions import dates, numbers, text
-from farelens.models import adaboost, features
+from farelens.models import ensembles, features, trees
 from farelens.models import estimators as est
-from farelens.models.adaboost import AdaBoostR2, AdaBoostR2Model
-from farelens.models.evaluation import metric_columns, regression_metrics
+from farelens.models.ensembles import Saved, Settings, TreeEnsemble, fit_ensembles
+from farelens.models.evaluation import regression_metrics
 from farelens.models.features import (
     CATEGORICAL,
     KEY,
     LABEL,
+    NUMERIC,
     assign_split,
     build_features,
     category_levels,
@@ -43,7 +44,6 @@ from farelens.runtime import (
     code_fingerprint,
     completed_attempt,
     derived_table,
-    ensure_checkpoint_dir,
     input_fingerprint,
     land,
     mark_complete,
@@ -52,7 +52,8 @@ from farelens.runtime import (
 from farelens.sources import pages, tables
 
 FOLDS = 5
-MODEL_NAMES = ["mean_baseline", "ols", "lasso", "random_forest", "gradient_boosting", "adaboost"]
+TREE_MODELS = {"random_forest": ensembles.FOREST, "gradient_boosting": ensembles.BOOSTING, "adaboost": ensembles.ADABOOST}
+MODEL_NAMES = ["mean_baseline", "ols", "lasso", *TREE_MODELS]
 PARALLEL_FITS = 8
 
 
@@ -125,8 +126,19 @@ class Prepared:
     train: DataFrame
     test: DataFrame
     fingerprint: str
+    shape: trees.Shape | None = None
+    rows: RDD | None = None
+
+    def tree_rows(self) -> tuple[RDD, trees.Shape]:
+        """The training rows as numpy blocks on the executors, made once for all tree ensembles."""
+        if self.rows is None:
+            self.shape = trees.shape_of(self.train, NUMERIC, len(slot_names(self.train)))
+            self.rows = trees.blocks(self.train, self.shape, self.train.rdd.getNumPartitions()).persist()
+        return self.rows, self.shape
 
     def release(self) -> None:
+        if self.rows is not None:
+            self.rows.unpersist()
         self.train.unpersist()
         self.test.unpersist()
 
@@ -186,97 +198,73 @@ FROM s, m GROUP BY split
 # ---------------------------------------------------------------- fitting
 
 
-def _estimator(name: str, lasso_alpha: float | None = None, **overrides):
-    if name == "mean_baseline":
-        return est.MeanBaseline()
-    if name == "ols":
-        return est.ols()
-    if name == "lasso":
-        return est.lasso(lasso_alpha)
-    if name == "random_forest":
-        return est.random_forest(**overrides)
-    if name == "gradient_boosting":
-        return est.gradient_boosting(**overrides)
-    if name == "adaboost":
-        return AdaBoostR2(**{**est.ADABOOST_PRESET, **overrides})
-    raise ValueError(name)
-
-
-def _settings(name: str, lasso_alpha: float | None, overrides: dict) -> str:
-    base = {"random_forest": est.FOREST_PRESET, "gradient_boosting": est.BOOSTING_PRESET,
-            "adaboost": est.ADABOOST_PRESET}.get(name, {})
-    impl = type(_estimator(name, lasso_alpha, **overrides)).__name__
-    return json.dumps({"model": name, "impl": impl, "alpha": lasso_alpha, **base, **overrides}, sort_keys=True,
-                      default=str)
-
-
-def _model_path(spark: SparkSession, prep: Prepared, name: str, fold: int | None, settings: str) -> str:
-    key = hashlib.sha1(f"{prep.fingerprint}|{code_fingerprint(est, adaboost)}|{fold}|{settings}".encode()).hexdigest()[:16]
+def _model_path(spark: SparkSession, prep: Prepared, name: str, fold: int | None, settings: object) -> str:
+    code = code_fingerprint(est, ensembles, trees)
+    key = hashlib.sha1(f"{prep.fingerprint}|{code}|{fold}|{settings}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/farelens/models/{name}-{'all' if fold is None else f'fold{fold}'}-{key}"
 
 
-def _load(spark: SparkSession, name: str, path: str):
-    if name == "ols":
-        return est.LeastSquaresModel.load(spark, path + "/model")
-    if name == "lasso":
-        return LinearRegressionModel.load(path + "/model")
-    if name == "random_forest":
-        return RandomForestRegressionModel.load(path + "/model")
-    if name == "gradient_boosting":
-        mean = spark.read.parquet(path + "/model/start").first()[0]
-        return est.MeanStartedBoostingModel(GBTRegressionModel.load(path + "/model/trees"), mean, spark)
-    if name == "adaboost":
-        return AdaBoostR2Model.load(spark, path + "/model")
-    raise ValueError(name)
-
-
-def fit_model(prep: Prepared, name: str, fold: int | None = None, lasso_alpha: float | None = None, **overrides):
+def fit_model(prep: Prepared, name: str, fold: int | None = None, lasso_alpha: float | None = None):
     """Fit ``name`` on the training rows (outside ``fold`` if given), or load the saved fit.
 
     Fitted models are saved below the shared folder under a key of the input
     tables, the fold and the settings; the mean baseline is one aggregate and
     is simply refitted.
     """
+    if name in TREE_MODELS:
+        return fit_trees(prep, name, [fold])[0]
     rows = prep.train if fold is None else prep.train.where(F.col("fold") != fold)
     spark = rows.sparkSession
-    # Boosting and cached node ids cut their lineage by RDD checkpoints, which
-    # need the context's checkpoint folder.
-    ensure_checkpoint_dir(spark)
     if name == "mean_baseline":
-        return _estimator(name).fit(rows)
-    path = _model_path(spark, prep, name, fold, _settings(name, lasso_alpha, overrides))
+        return est.MeanBaseline().fit(rows)
+    path = _model_path(spark, prep, name, fold, lasso_alpha)
     saved = completed_attempt(spark, path)
     if saved is not None:
-        return _load(spark, name, saved)
-    model = _estimator(name, lasso_alpha, **overrides).fit(rows)
+        return est.LeastSquaresModel.load(spark, saved + "/model") if name == "ols" else LinearRegressionModel.load(saved + "/model")
+    model = (est.ols() if name == "ols" else est.lasso(lasso_alpha)).fit(rows)
     # Each fit saves to its own attempt folder and is marked complete last, so
     # concurrent or interrupted fits never leave a half-written model in use.
     attempt = uuid.uuid4().hex
-    if name in ("ols", "gradient_boosting", "adaboost"):
-        model.save(f"{path}/{attempt}/model")
-    else:
-        model.write().save(f"{path}/{attempt}/model")
+    model.save(f"{path}/{attempt}/model")
     mark_complete(spark, path, attempt)
     return model
 
 
+def fit_trees(
+    prep: Prepared, name: str, folds: list[int | None], settings: Settings | None = None, stop_after: int | None = None
+) -> list[TreeEnsemble]:
+    """The tree ensemble ``name`` for each of ``folds``, all fitted together from where their saved rounds end."""
+    settings = settings or TREE_MODELS[name]
+    spark = prep.train.sparkSession
+    rows, shape = prep.tree_rows()
+    saved = [Saved(spark, _model_path(spark, prep, name, f, settings)) for f in folds]
+    reached = [s.reached() for s in saved]
+    fitted: dict[int, TreeEnsemble] = {}
+    for done in sorted(set(reached)):
+        own = [i for i, r in enumerate(reached) if r == done]
+        models = fit_ensembles(rows, shape, settings, [folds[i] for i in own], [saved[i] for i in own], stop_after)
+        fitted.update(zip(own, models))
+    return [fitted[i] for i in range(len(folds))]
+
+
 def _in_parallel(tasks):
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         return list(pool.map(lambda f: f(), tasks))
 
 
-def cross_validated(prep: Prepared, name: str, lasso_alpha: float | None = None, **overrides) -> DataFrame:
+def cross_validated(prep: Prepared, name: str, lasso_alpha: float | None = None, settings: Settings | None = None) -> DataFrame:
     """Per-fold metrics of ``name`` fitted on the other folds and scored on the held-out fold.
 
-    Least squares needs one pass for all folds (Gramians add up); the other
-    models fit each fold concurrently.
+    Least squares needs one pass for all folds (Gramians add up), tree
+    ensembles grow together, and the other models fit each fold concurrently.
     """
     if name == "ols":
-        return est.ols().cross_validate(prep.train).select("fold", "n", "mse", "rmse", "r2")
+        return est.ols().cross_validate(prep.train, FOLDS).select("fold", "n", "mse", "rmse", "r2")
+    grown = fit_trees(prep, name, list(range(FOLDS)), settings) if name in TREE_MODELS else None
 
     def one(fold: int):
         def run():
-            model = fit_model(prep, name, fold, lasso_alpha, **overrides)
+            model = grown[fold] if grown else fit_model(prep, name, fold, lasso_alpha)
             held = prep.train.where(F.col("fold") == fold)
             return regression_metrics(model.transform(held)).withColumn("fold", F.lit(fold).cast("int")).first()
 
@@ -379,9 +367,7 @@ def top_feature_importances(spark: SparkSession, folder: str, k: int = 20) -> Da
     rows = []
     for name in ("random_forest", "gradient_boosting", "adaboost"):
         model = fit_model(prep, name)
-        imp = model.featureImportances
-        values = imp.toArray().tolist() if hasattr(imp, "toArray") else list(imp)
-        ranked = sorted(zip(names, values), key=lambda p: (-p[1], p[0]))[:k]
+        ranked = sorted(zip(names, model.featureImportances), key=lambda p: (-p[1], p[0]))[:k]
         rows += [(name, i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")
 
@@ -395,6 +381,8 @@ def leaderboard(prep: Prepared, lasso_alpha: float | None = None) -> DataFrame:
     def one(name: str):
         def run():
             a = alpha if name == "lasso" else None
+            if name in TREE_MODELS:
+                fit_trees(prep, name, [None, *range(FOLDS)])  # saved, so that all six grow together
             model = fit_model(prep, name, None, a)
             train_m = regression_metrics(model.transform(prep.train)).first()
             cv = cross_validated(prep, name, a)
@@ -410,6 +398,26 @@ def leaderboard(prep: Prepared, lasso_alpha: float | None = None) -> DataFrame:
     return board.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def tune_tree_ensembles(spark: SparkSession, folder: str, grids: dict[str, list[Settings]] | None = None) -> DataFrame:
+    """Cross-validated errors of each tree ensemble under each of its settings, and which setting is best.
+
+    Without ``grids`` each ensemble has its standard setting only.  A setting's
+    fit on all training rows grows together with those of the folds, so the
+    best one of each ensemble is saved without another fit.
+    """
+    prep = _prepared(spark, folder)
+    rows = []
+    for name, grid in (grids or {n: [s] for n, s in TREE_MODELS.items()}).items():
+        scores = []
+        for settings in grid:
+            fit_trees(prep, name, [None, *range(FOLDS)], settings)
+            scores.append(cross_validated(prep, name, settings=settings).agg(F.avg("mse"), F.avg("r2")).first())
+        better = (lambda s: -s[1]) if name == "random_forest" else (lambda s: s[0])
+        best = min(range(len(scores)), key=lambda i: (better(scores[i]), i))
+        rows += [(name, i + 1, mse, r2, i == best) for i, (mse, r2) in enumerate(scores)]
+    return spark.createDataFrame(rows, "model string, setting int, mean_cv_mse double, mean_cv_r2 double, is_best boolean")
+
+
 def compare_price_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the six models on the training rows and compare training and cross-validated error."""
     prep = _prepared(spark, folder)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from pyspark.sql import functions as F
 
 from farelens.models import estimators as est
-from farelens.models.adaboost import AdaBoostR2, weighted_median
+from farelens.models import ensembles, trees
 from farelens.models.evaluation import regression_metrics
 from farelens.models.features import assign_split, category_levels, design_matrix, level_lists
 from farelens.plans import modeling
@@ -57,15 +57,16 @@ def test_ols_predictions_match_least_squares(prepared):
     norms[norms == 0] = 1.0
     coef, *_ = np.linalg.lstsq(A / norms, y, rcond=1e-9)
     coef = coef / norms
+    # Of the equally good fits, the one with the smallest coefficients, by a basis of what leaves the fit as it is.
+    _, values, directions = np.linalg.svd((A - A.mean(axis=0))[:, 1:] / norms[1:])
+    free = (directions[np.r_[values, np.zeros(len(directions) - len(values))] < 1e-8 * values[0]] / norms[1:]).T
+    smallest = coef[1:] - free @ np.linalg.lstsq(free, coef[1:], rcond=None)[0]
+    assert np.allclose(model.coefficients, smallest, atol=1e-6)
+    coef = np.r_[y.mean() - X.mean(axis=0) @ smallest, smallest]
     Xt = np.array([r["x"] for r in rows])
     expected = np.hstack([np.ones((len(Xt), 1)), Xt]) @ coef
     got = np.array([r["prediction"] for r in rows])
-    # Levels absent from the training rows make the fit non-unique; compare
-    # only rows whose indicators were all seen in training.
-    seen = (np.abs(X).sum(axis=0) > 0)
-    ok = ~((np.abs(Xt[:, ~seen]) > 0).any(axis=1))
-    assert ok.sum() > 0.8 * len(ok)
-    assert np.allclose(got[ok], expected[ok], atol=1e-6)
+    assert np.allclose(got, expected, atol=1e-6)
     train_pred = np.array([r["prediction"] for r in model.transform(prepared.train).select("prediction").collect()])
     train_sse = float(((train_pred - y) ** 2).sum())
     assert train_sse <= float(((A @ coef - y) ** 2).sum()) * (1 + 1e-9)
@@ -85,48 +86,90 @@ def test_one_feature_lasso_closed_form(spark):
     assert math.isclose(model.coefficients[0], expected, rel_tol=1e-4)
 
 
-def test_weighted_median(spark):
-    df = spark.createDataFrame([([(1.0, 0.2), (9.0, 0.6), (2.0, 0.2)],)], "a array<struct<p:double,w:double>>")
-    assert df.select(weighted_median(F.col("a"))).first()[0] == 9.0
-    df = spark.createDataFrame([([(1.0, 0.5), (2.0, 0.5)],)], "a array<struct<p:double,w:double>>")
-    assert df.select(weighted_median(F.col("a"))).first()[0] == 1.0
-
-
-def test_adaboost_encoding_and_quality(spark, prepared):
-    ada = AdaBoostR2(rounds=6, checkpoint_every=3).fit(prepared.train)
-    assert abs(sum(ada.featureImportances) - 1.0) < 1e-6
-    scored = ada.transform(prepared.test)
-    baseline = est.MeanBaseline().fit(prepared.train).transform(prepared.test)
-    assert regression_metrics(scored).first()["rmse"] < regression_metrics(baseline).first()["rmse"]
-    # The encoded trees give the same per-tree predictions as a direct walk of the node table.
-    trees = ada._tree_rows()
-    sample = prepared.test.select(vector_to_array("features").alias("x")).limit(50).collect()
-    got = [r[0] for r in ada.transform(prepared.test.limit(50)).select("prediction").collect()]
-    for row, pred in zip(sample, got):
-        pairs = []
-        for tid in sorted(trees):
-            nodes, i = trees[tid], 0
-            while not nodes[i][3]:
-                _, _, _, _, f, thr, cats, left, right, _ = nodes[i]
-                go_left = row["x"][f] in cats if cats is not None else row["x"][f] <= thr
-                i = left if go_left else right
-            pairs.append((nodes[i][9], nodes[0][1]))
-        pairs.sort()
-        total, cum = sum(w for _, w in pairs), 0.0
-        for p, w in pairs:
-            cum += w
-            if cum >= 0.5 * total:
-                assert math.isclose(p, pred)
-                break
-
-
-def test_small_ensembles_beat_baseline(prepared):
+def small_rows(spark, labels, xs=None, on=None):
+    """Rows with one numeric feature and two indicators (numbers 1 and 2), made up for the test."""
+    n = len(labels)
+    xs, on = xs or list(range(n)), on or [()] * n
+    entries = [[(0, float(x)), *((i, 1.0) for i in o)] for x, o in zip(xs, on)]
+    kind = "entries array<struct<i:int,v:double>>, x double, label double, fold int, request_id bigint, quote_id bigint"
+    design = spark.createDataFrame([(e, e[0][1], float(y), i % 2, i, 1) for i, (e, y) in enumerate(zip(entries, labels))], kind)
+    shape = trees.shape_of(design, ["x"], 3)
+    return design, shape, trees.blocks(design, shape, 2)
+
+
+def predictions(model, design):
+    return [r["prediction"] for r in model.transform(design).orderBy("request_id").select("prediction").collect()]
+
+
+def test_two_boosted_trees_by_hand(spark):
+    """Mean 4; the first tree splits 1, 1 from 7, 7 (residuals -3, 3) and counts a tenth, and so does the second (-2.7, 2.7)."""
+    design, shape, rows = small_rows(spark, [1, 1, 7, 7])
+    settings = ensembles.Settings("boosting", 2, trees.Limits(depth=1, tried=3), rate=0.1)
+    [model] = ensembles.fit_ensembles(rows, shape, settings, [None])
+    assert np.allclose(predictions(model, design), [3.43, 3.43, 4.57, 4.57])
+
+
+def test_a_tree_splits_as_plain_search_does(spark):
+    rng = np.random.default_rng(2)
+    xs = rng.integers(0, 9, 60).tolist()
+    on = [tuple(int(i) for i in (1, 2) if rng.random() < 0.4) for _ in xs]
+    labels = [2.0 * x + 5 * (1 in o) - 3 * (2 in o) * (x > 4) + rng.normal() for x, o in zip(xs, on)]
+    design, shape, rows = small_rows(spark, labels, xs, on)
+    least, split, y = 4, 12, np.array(labels)
+    tests = [np.array(xs) > c for c in range(9)] + [np.array([i in o for o in on]) for i in (1, 2)]
+
+    def plain(own, depth, out):
+        out[own] = y[own].mean()
+        sides = [(own & ~t, own & t) for t in tests]
+        sides = [s for s in sides if min(s[0].sum(), s[1].sum()) >= least]
+        if depth and own.sum() >= split and sides:
+            for side in min(sides, key=lambda s: sum(((y[p] - y[p].mean()) ** 2).sum() for p in s)):
+                plain(side, depth - 1, out)
+        return out
+
+    settings = ensembles.Settings("boosting", 1, trees.Limits(depth=5, tried=3, leaf_rows=least, split_rows=split), rate=1.0)
+    [model] = ensembles.fit_ensembles(rows, shape, settings, [None])
+    assert np.allclose(predictions(model, design), plain(np.ones(60, dtype=bool), 5, np.zeros(60)))
+
+
+def test_adaboost_ends_with_a_perfect_tree(spark):
+    design, shape, rows = small_rows(spark, [1, 1, 7, 7])
+    [model] = ensembles.fit_ensembles(rows, shape, ensembles.ADABOOST, [None])
+    assert len(model.rounds) == 1 and predictions(model, design) == [1, 1, 7, 7]
+
+
+@pytest.mark.parametrize("name", ["random_forest", "gradient_boosting", "adaboost"])
+def test_a_stopped_fit_goes_on_to_the_same_model(prepared, monkeypatch, name):
+    monkeypatch.setattr(ensembles, "SAVED_TOGETHER", 2)
+    settings = modeling.TREE_MODELS[name]._replace(rounds=5, seed=11)
+    halted = modeling.fit_trees(prepared, name, [None, 0], settings, stop_after=3)
+    assert [len(m.rounds) for m in halted] == [3, 3]
+    resumed = modeling.fit_trees(prepared, name, [None, 0], settings)
+    rows, shape = prepared.tree_rows()
+    at_once = ensembles.fit_ensembles(rows, shape, settings, [None, 0])
+    for a, b in zip(resumed, at_once):
+        assert len(a.rounds) == len(b.rounds) == 5
+        for x, y in zip(a.rounds, b.rounds):
+            assert x.weight == y.weight and all(np.array_equal(p, q) for p, q in zip(x.tree, y.tree))
     baseline = regression_metrics(est.MeanBaseline().fit(prepared.train).transform(prepared.test)).first()["rmse"]
-    rf = est.random_forest(numTrees=5, maxDepth=6).fit(prepared.train)
-    gbt = est.gradient_boosting(maxIter=5, maxDepth=4).fit(prepared.train)
-    assert regression_metrics(rf.transform(prepared.test)).first()["rmse"] < baseline
-    assert regression_metrics(gbt.transform(prepared.test)).first()["rmse"] < baseline
-    assert abs(sum(rf.featureImportances.toArray()) - 1.0) < 1e-6
+    assert regression_metrics(resumed[0].transform(prepared.test)).first()["rmse"] < baseline
+    assert abs(resumed[0].featureImportances.sum() - 1) < 1e-9
+
+
+def test_comparison_of_small_models(spark, sf0001, monkeypatch):
+    few = {name: s._replace(rounds=6) for name, s in modeling.TREE_MODELS.items()}
+    monkeypatch.setattr(modeling, "TREE_MODELS", few)
+    monkeypatch.setattr(est, "LASSO_ALPHAS", [1e-5])
+    board = {r["model"]: r for r in modeling.compare_price_models(spark, sf0001).collect()}
+    assert set(board) == set(modeling.MODEL_NAMES) and sorted(r["rank"] for r in board.values()) == [1, 2, 3, 4, 5, 6]
+    assert abs(board["mean_baseline"]["r2_train"]) < 1e-9 and board["ols"]["rmse_train"] <= board["lasso"]["rmse_train"] + 1e-9
+    report = modeling.holdout_report(spark, sf0001).first()
+    assert board[report["model"]]["rank"] == 1 and 0 < report["rmse_test"] < 1
+    grids = {"random_forest": [few["random_forest"]._replace(rounds=1), few["random_forest"]], "adaboost": [few["adaboost"]]}
+    tuned = modeling.tune_tree_ensembles(spark, sf0001, grids).collect()
+    assert [(r["model"], r["setting"]) for r in tuned if r["is_best"]] == [("random_forest", 2), ("adaboost", 1)]
+    top = modeling.top_feature_importances(spark, sf0001).collect()
+    assert len(top) == 60 and all(r["importance"] >= 0 for r in top)
 
 
 def test_mean_baseline_law(spark, sf0001):
@@ -140,7 +183,7 @@ def test_mean_baseline_law(spark, sf0001):
 def test_single_pass_cross_validation_matches_fold_fits(prepared):
     from pyspark.sql import functions as F
 
-    fast = {r["fold"]: r["rmse"] for r in est.ols().cross_validate(prepared.train).collect()}
+    fast = {r["fold"]: r["rmse"] for r in est.ols().cross_validate(prepared.train, 5).collect()}
     for fold in range(5):
         model = est.ols().fit(prepared.train.where(F.col("fold") != fold))
         held = prepared.train.where(F.col("fold") == fold)
