@@ -17,8 +17,8 @@ SPLIT_SEED = "20202020"
 FOLD_SALT = "fold"
 
 
-def build_features(enriched: DataFrame, log_distance: bool = False) -> DataFrame:
-    """Model table from enriched quotes with a positive price: log-price label and features."""
+def build_features(enriched: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Model table from enriched quotes with a positive price: log-price label and features, and the columns ``also``."""
     rows = enriched.where(F.col("min_price") > 0)
     cols = [
         "request_id",
@@ -33,9 +33,8 @@ def build_features(enriched: DataFrame, log_distance: bool = False) -> DataFrame
         "carrier_in",
         month_name(F.col("outbound_date")).alias("month_leaving"),
         month_name(F.col("inbound_date")).alias("month_coming_back"),
+        *also,
     ]
-    if log_distance:
-        cols.append(log_value(F.col("distance_km")).alias("distance_km_log"))
     return rows.select(*cols)
 
 

@@ -15,6 +15,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import RDD
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,7 +40,8 @@ from farelens.models.features import (
     slot_names,
 )
 from farelens.plans import distances
-from farelens.plans.distances import ENRICHED_QUOTES_QUERY, enriched_quotes
+from farelens.plans.distances import ENRICHED_QUOTES_QUERY, enrich, enriched_quotes
+from farelens.plans.landing import current_tidy_quotes
 from farelens.runtime import (
     code_fingerprint,
     completed_attempt,
@@ -47,9 +49,11 @@ from farelens.runtime import (
     input_fingerprint,
     land,
     mark_complete,
+    new_path,
     shared_dir,
 )
 from farelens.sources import pages, tables
+from farelens.sources.tables import distance_pages, quote_responses
 
 FOLDS = 5
 TREE_MODELS = {"random_forest": ensembles.FOREST, "gradient_boosting": ensembles.BOOSTING, "adaboost": ensembles.ADABOOST}
@@ -160,6 +164,12 @@ def training_partitions(spark: SparkSession, n_rows: int) -> int:
     return max(min(spark.sparkContext.defaultParallelism, 4), -(-n_rows // ROWS_PER_PARTITION))
 
 
+def saved_levels(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The category levels of the archive, learned once and saved, so that they also encode quotes that land later."""
+    learn = lambda: category_levels(model_table(spark, folder), CATEGORICAL)
+    return level_lists(derived_table(spark, "category_levels", _input_fingerprint(spark, folder), learn))
+
+
 def prepare(spark: SparkSession, folder: str) -> Prepared:
     """Model table, levels and the training and test design matrices (rows with all numeric features).
 
@@ -167,7 +177,7 @@ def prepare(spark: SparkSession, folder: str) -> Prepared:
     every fit of the job.
     """
     table = model_table(spark, folder)
-    levels = level_lists(category_levels(table, CATEGORICAL))
+    levels = saved_levels(spark, folder)
     design = design_matrix(table, levels)
     n_train = table.where(F.col("split") == "train").count()
     parts = training_partitions(spark, n_train)
@@ -458,3 +468,59 @@ def residuals_by_country(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_quotes"), F.avg("residual").alias("mean_residual"),
         F.when(F.count(F.lit(1)) > 1, F.stddev_samp("residual")).alias("stddev_residual"),
     )
+
+
+def score_landed_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Price of each newly landed quote against what the archive's least-squares fit expects for it.
+
+    The fit and the category levels are saved, so later landings only need to
+    be scored.  A level that the archive does not know has no indicator, so a
+    score depends on the quote and the archive alone.
+    """
+    model = fit_model(prepare(spark, folder), "ols")
+    landed = land(current_tidy_quotes(quote_responses(spark, folder)), "tidy_quotes")
+    enriched = enrich(landed, distance_pages(spark, folder), new_path(spark, "airport_distances"))
+    design = design_matrix(build_features(enriched, ("iata", "min_price")), saved_levels(spark, folder))
+    expected = F.exp("prediction")
+    return model.transform(design).select(
+        *KEY, "iata", "min_price", expected.alias("expected_price"), (F.col("min_price") / expected).alias("price_ratio")
+    )
+
+
+def backtest_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of least squares in each month when fitted on everything quoted before it.
+
+    The sums behind a fit add up over months, so one pass over the rows serves
+    all fits.  Each fit only knows the category levels seen before its month.
+    It gives no errors unless it has more rows than features.
+    """
+    enriched = enriched_quotes(spark, folder, write=False)
+    month = F.trunc("quote_date", "month").alias("quote_month")
+    table = land(build_features(enriched, (month,)).dropna(subset=NUMERIC), "dated_model_table")
+    months = [r[0] for r in table.select("quote_month").where("quote_month is not null").distinct().orderBy("quote_month").collect()]
+    numbers = spark.createDataFrame(list(zip(months, range(len(months)))), "quote_month date, fold int")
+    # The encoder leaves out the first level of each feature; here that is one that never occurs.
+    levels = {c: ["", *own] for c, own in level_lists(category_levels(table, CATEGORICAL)).items()}
+    design = design_matrix(table.join(F.broadcast(numbers), "quote_month"), levels).select("entries", "features", "label", "fold")
+    grams = est.gramians(design, len(months))
+    fits, rows = {}, []
+    for i in range(len(months)):
+        gram = grams[:i].sum(axis=0)
+        seen, at = list(range(len(NUMERIC))), len(NUMERIC)
+        for c in CATEGORICAL:
+            own = range(at, at + len(levels.get(c, [""])) - 1)
+            seen += [j for j in own if gram[0, j + 1]][1:]
+            at = own.stop
+        n = int(round(gram[0, 0])) if i else 0
+        if n > len(seen):
+            kept = [0, *(j + 1 for j in seen), len(gram) - 1]
+            fit, coefficients = est.ols().solve(gram[np.ix_(kept, kept)]), np.zeros(len(gram) - 2)
+            coefficients[seen] = fit.coefficients
+            fits[i] = est.LeastSquaresModel(fit.intercept, coefficients.tolist())
+        rows.append((i, months[i], n, float(gram[0, -1] / n) if n else None))
+    before = F.broadcast(spark.createDataFrame(rows, "fold int, quote_month date, n_train bigint, mean double"))
+    error, plain = F.col("prediction") - F.col("label"), F.col("mean") - F.col("label")
+    return est.predict_by(design, "fold", fits).join(before, "fold").groupBy("quote_month", "n_train").agg(
+        F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("mean_residual"),
+        F.sqrt(F.avg(plain * plain)).alias("rmse_baseline"),
+    ).select("quote_month", "n_train", "n_test", "rmse", "mean_residual", "rmse_baseline")

@@ -62,7 +62,7 @@ def parse_body(body: Column, schema: T.StructType = RESPONSE_SCHEMA) -> Column:
     as the one element of an array, which text after it would break.
     """
     is_object = body.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
-    return F.when(is_object, F.from_json(body, schema))
+    return F.when(is_object, F.from_json(body, schema, {"allowSingleQuotes": "false"}))
 
 
 def quote_elements(body: Column, doc: Column) -> Column:

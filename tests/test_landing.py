@@ -49,6 +49,12 @@ def test_tidy_rows_and_lookups(spark):
     assert rows[(2, 1)]["carrier_out"] == "ALPHA AIR"
 
 
+def test_single_quoted_text_is_not_json(spark):
+    texts = ["{'Quotes': []}", '{"Quotes": []}', "{\"Quotes\": [], 'Places': []}"]
+    df = landings(spark, [(i, 1, T0, 200, t) for i, t in enumerate(texts)])
+    assert {r["request_id"]: r["outcome"] for r in landing_flags(df).collect()} == {0: "malformed", 1: "empty", 2: "malformed"}
+
+
 def test_current_landing_rules(spark):
     old = body([quote(1, 2, [10], [10], 50.0)], [PLACE], [{"CarrierId": 10, "Name": "A"}])
     new = body([quote(1, 2, [10], [10], 70.0), quote(2, 2, [10], [10])], [PLACE], [{"CarrierId": 10, "Name": "A"}])

@@ -200,3 +200,67 @@ def test_country_residuals_average_to_the_overall_one(spark, sf0001):
     total = sum(r["n_quotes"] for r in by_country)
     assert abs(sum(r["n_quotes"] * r["mean_residual"] for r in by_country) / total - mean) < 1e-9
     assert all((r["stddev_residual"] is None) == (r["n_quotes"] == 1) for r in by_country)
+
+
+def plain_least_squares(fit, score, levels):
+    """Smallest least-squares coefficients for the rows of ``fit``, and predictions for ``score`` (both pandas)."""
+    from farelens.models.features import CATEGORICAL, NUMERIC
+
+    def encoded(rows):
+        known = [(rows[c] == v).to_numpy(dtype=float)[:, None] for c in CATEGORICAL for v in levels[c][1:]]
+        return np.hstack([rows[NUMERIC].to_numpy(dtype=float), *known])
+
+    x, y = encoded(fit), fit["min_price_log"].to_numpy()
+    units = np.r_[[1.0, 1e4, 10, 100], np.ones(x.shape[1] - 4)]
+    away = x - x.mean(axis=0)
+    _, values, directions = np.linalg.svd(away / units)
+    free = (directions[np.r_[values, np.zeros(len(directions) - len(values))] < 1e-9 * values[0]] / units).T
+    beta = np.linalg.lstsq(away / units, y - y.mean(), rcond=1e-9)[0] / units
+    beta -= free @ np.linalg.lstsq(free, beta, rcond=None)[0]
+    return y.mean() + (encoded(score) - x.mean(axis=0)) @ beta, x.shape[1]
+
+
+def test_landed_quotes_against_the_archive(spark, sf0001, prepared):
+    from farelens.plans.landing import current_tidy_quotes
+    from farelens.sources.tables import quote_responses
+
+    got = modeling.score_landed_quotes(spark, sf0001).toPandas().set_index(["request_id", "quote_id"])
+    landed = current_tidy_quotes(quote_responses(spark, sf0001)).toPandas().set_index(["request_id", "quote_id"])
+    km = prepared.table.join(spark.read.parquet(f"{sf0001}/fare_quotes.parquet"), modeling.KEY).select("iata", "distance_km").distinct()
+    landed["distance_km"] = landed["iata"].map(dict(km.collect()))
+    own = landed.loc[got.index].dropna(subset=["distance_km"])
+    dates = own[["outbound_date", "inbound_date", "quote_date"]].astype("datetime64[ns]")
+    own["days_spent"] = (dates["inbound_date"] - dates["outbound_date"]).dt.days
+    own["days_quote_dep"] = (dates["outbound_date"] - dates["quote_date"]).dt.days
+    own["month_leaving"], own["month_coming_back"] = dates["outbound_date"].dt.month_name(), dates["inbound_date"].dt.month_name()
+    train = prepared.table.where("split = 'train'").toPandas().dropna(subset=["direct", "distance_km", "days_spent", "days_quote_dep"])
+    predicted, _ = plain_least_squares(train, own, prepared.levels)
+    got = got.loc[own.index]
+    assert len(got) > 300 and np.allclose(np.log(got["expected_price"]), predicted, atol=1e-6)
+    assert np.allclose(got["price_ratio"], got["min_price"] / got["expected_price"])
+
+
+def test_backtest_learns_from_earlier_months_only(spark, sf0001, prepared):
+    from farelens.models.features import CATEGORICAL
+
+    rows = prepared.table.join(spark.read.parquet(f"{sf0001}/fare_quotes.parquet").select(*modeling.KEY, "quote_date").distinct(), modeling.KEY)
+    rows = rows.toPandas().dropna(subset=["direct", "distance_km", "days_spent", "days_quote_dep"])
+    rows["month"] = rows["quote_date"].astype("datetime64[ns]").dt.to_period("M")
+    got = {r["quote_month"]: r for r in modeling.backtest_price_model(spark, sf0001).collect()}
+    assert len(got) == rows["month"].nunique()
+    fitted = 0
+    for month, test in rows.groupby("month"):
+        r, before = got[month.start_time.date()], rows[rows["month"] < month]
+        assert (r["n_train"], r["n_test"]) == (len(before), len(test))
+        if before.empty:
+            assert r["rmse_baseline"] is None and r["rmse"] is None
+            continue
+        assert math.isclose(r["rmse_baseline"], np.sqrt(((test["min_price_log"] - before["min_price_log"].mean()) ** 2).mean()))
+        levels = {c: sorted(before[c].dropna().unique()) for c in CATEGORICAL}
+        predicted, features = plain_least_squares(before, test, levels)
+        assert (r["rmse"] is not None) == (len(before) > features)
+        if r["rmse"] is not None:
+            fitted += 1
+            error = predicted - test["min_price_log"]
+            assert math.isclose(r["rmse"], np.sqrt((error**2).mean()), rel_tol=1e-6) and math.isclose(r["mean_residual"], error.mean(), abs_tol=1e-6)
+    assert fitted
