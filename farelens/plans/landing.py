@@ -159,16 +159,19 @@ FROM (SELECT DISTINCT * FROM quote_responses)
 """
 
 
-def usable_documents(responses: DataFrame) -> DataFrame:
-    """Distinct usable landings with their decoded documents (repeated copies collapse later)."""
+def listed_in_usable(responses: DataFrame, field: str) -> DataFrame:
+    """The elements of array ``field`` of each usable landing, beside the landing's key.
+
+    Unusable landings list nothing.  They are not filtered out, because Spark
+    would run such a filter before the decoding and decode every body twice.
+    """
     parsed = parse_responses(responses)
-    return parsed.where(is_usable(F.col("status"), F.col("doc")))
+    return parsed.select(*LANDING_KEY, F.inline(F.when(is_usable(F.col("status"), F.col("doc")), F.col("doc")[field])))
 
 
 def carrier_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Carrier ids that carry two or more distinct names across usable landings."""
-    docs = usable_documents(quote_responses(spark, folder))
-    carriers = docs.select(*LANDING_KEY, F.inline(F.col("doc.Carriers"))).select(
+    carriers = listed_in_usable(quote_responses(spark, folder), "Carriers").select(
         *LANDING_KEY, F.col("CarrierId").alias("carrier_id"), F.col("Name").alias("name")
     ).distinct()
     out = carriers.where(F.col("carrier_id").isNotNull()).groupBy("carrier_id").agg(
@@ -180,14 +183,16 @@ def carrier_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def response_places(spark: SparkSession, folder: str) -> DataFrame:
     """The place dimension of usable landings: each folded place and how many landings list it."""
-    docs = usable_documents(quote_responses(spark, folder))
-    places = docs.select(*LANDING_KEY, F.inline(F.col("doc.Places"))).select(
-        *LANDING_KEY,
-        F.col("PlaceId").alias("place_id"),
-        F.col("IataCode").alias("iata"),
-        ascii_fold(F.col("CityName")).alias("city"),
-        ascii_fold(F.col("CountryName")).alias("country"),
-    ).distinct()
+    listed = listed_in_usable(quote_responses(spark, folder), "Places").select(
+        *LANDING_KEY, F.col("PlaceId").alias("place_id"), F.col("IataCode").alias("iata"), "CityName", "CountryName"
+    )
+    # Names are folded once each, not once for every landing that lists them.
+    spelt = land(listed.distinct(), "listed_places")
+    names = spelt.select("CityName", "CountryName").distinct().select(
+        "CityName", "CountryName", ascii_fold(F.col("CityName")).alias("city"), ascii_fold(F.col("CountryName")).alias("country")
+    )
+    same = F.col("l.CityName").eqNullSafe(F.col("n.CityName")) & F.col("l.CountryName").eqNullSafe(F.col("n.CountryName"))
+    places = spelt.alias("l").join(names.alias("n"), same).select(*LANDING_KEY, "place_id", "iata", "city", "country")
     return places.groupBy("place_id", "iata", "city", "country").agg(
         F.count_distinct("request_id", "attempt").cast("bigint").alias("n_landings")
     )

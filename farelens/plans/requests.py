@@ -58,7 +58,9 @@ FROM g LEFT JOIN b USING (outbound_date, inbound_date)
 def request_plan_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Planned date pairs and requests, and how many have a usable answer, per week of departure."""
     parsed = parse_responses(quote_responses(spark, folder))
-    answered = parsed.where(is_usable(F.col("status"), F.col("doc"))).select("request_id", F.lit(1).alias("answered")).distinct()
+    # Only filtered once aggregated: a filter on the decoded body would decode it a second time.
+    usable = parsed.groupBy("request_id").agg(F.max(is_usable(F.col("status"), F.col("doc"))).alias("usable"))
+    answered = usable.where("usable").select("request_id", F.lit(1).alias("answered"))
     pairs = quote_requests(spark, folder).join(answered, "request_id", "left").groupBy("outbound_date", "inbound_date").agg(
         F.count(F.lit(1)).alias("requests"), F.count("answered").alias("answered"))
     week = F.date_trunc("week", "outbound_date").cast("date").alias("departure_week")

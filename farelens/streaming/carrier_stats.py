@@ -1,77 +1,74 @@
 """Running quote counts and mean prices per departing carrier over a stream of landings.
 
-The stream keeps the same per-batch ingest log as the streaming ingest and,
-next to it, a small versioned table of per-carrier sums.  Each batch finds the
-requests whose current landing changed, adds the rows of their new landing
-and subtracts the rows of the landing it superseded, so the statistics always
-describe the current tidy table without rescanning it.  Version ``n + 1`` is
-computed from version ``n`` and written under its own number, so a replayed
-batch writes an equal copy of the same version and a restart gives the same
-final result.
+For every request the stream remembers its current landing: when it was
+fetched, and its quotes and prices by carrier.  A newer landing takes the place
+of that, and the difference is added to the totals by carrier.  So a batch costs
+what its own landings cost, however many came before.  The totals are a small
+versioned table: batch ``n`` turns version ``n`` into ``n + 1``, so a replayed
+batch writes an equal copy, and a restart ends in the same result.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from farelens.plans.landing import INGEST_TIDY_QUOTES_SQL, decode_landings, has_answer
 from farelens.runtime import new_path, read_current, read_version, write_version
-from farelens.sources.responses import LANDING_KEY
-from farelens.streaming.ingest import LANDING_SCHEMA, _read_log, current_winners, response_stream, table_glob, write_batch
+from farelens.streaming.ingest import response_stream, table_glob
 
+TOTALS = ["n_quotes", "n_prices", "sum_price"]
 STATS_SCHEMA = "carrier_out string, n_quotes bigint, n_prices bigint, sum_price double"
 
 
-def _version(spark: SparkSession, stats_dir: str, version: int) -> DataFrame:
-    found = read_version(spark, stats_dir, version) if version > 0 else None
-    return found if found is not None else spark.createDataFrame([], STATS_SCHEMA)
-
-
-def update_stats(spark: SparkSession, batch_id: int, log_dir: str, stats_dir: str) -> None:
-    """Fold the changes of batch ``batch_id`` of the ingest log into the carrier statistics."""
-    landings = _read_log(spark, f"{log_dir}/landings", LANDING_SCHEMA)
-    rows = spark.read.parquet(f"{log_dir}/rows")
-    new_l = landings.where(F.col("batch") == batch_id)
-    touched = new_l.select("request_id").distinct()
-    old_l = landings.where(F.col("batch") < batch_id).join(touched, "request_id", "left_semi")
-    prev_w = current_winners(old_l).withColumnRenamed("attempt", "prev_attempt")
-    new_w = current_winners(old_l.unionByName(new_l)).withColumnRenamed("attempt", "new_attempt")
-    changed = new_w.join(prev_w, "request_id", "left").where(~F.col("new_attempt").eqNullSafe(F.col("prev_attempt")))
-    quote_cols = ["request_id", "quote_id", "carrier_out", "min_price"]
-    plus = rows.where(F.col("batch") == batch_id).join(
-        changed.select("request_id", F.col("new_attempt").alias("attempt")), LANDING_KEY, "left_semi"
-    ).select(*quote_cols).distinct().withColumn("sign", F.lit(1))
-    minus = rows.where(F.col("batch") < batch_id).join(
-        changed.where(F.col("prev_attempt").isNotNull()).select("request_id", F.col("prev_attempt").alias("attempt")),
-        LANDING_KEY, "left_semi",
-    ).select(*quote_cols).distinct().withColumn("sign", F.lit(-1))
-    delta = plus.unionByName(minus).where(F.col("carrier_out").isNotNull()).groupBy("carrier_out").agg(
-        F.sum("sign").alias("dn"),
-        F.sum(F.when(F.col("min_price").isNotNull(), F.col("sign")).otherwise(0)).alias("dp"),
-        F.sum(F.col("sign") * F.coalesce(F.col("min_price"), F.lit(0.0))).alias("ds"),
-    )
-    base = _version(spark, stats_dir, batch_id)
-    merged = base.join(delta, "carrier_out", "full_outer").select(
-        "carrier_out",
-        (F.coalesce("n_quotes", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("bigint").alias("n_quotes"),
-        (F.coalesce("n_prices", F.lit(0)) + F.coalesce("dp", F.lit(0))).cast("bigint").alias("n_prices"),
-        (F.coalesce("sum_price", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("sum_price"),
+def replace_landing(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The change in each carrier's totals when a request's newest landing replaces the one remembered.
+
+    The state holds the landing's place in time and, as JSON, its totals by carrier.
+    """
+    rows = pd.concat(parts)
+    newest = rows["landing"].max()
+    before, held = state.get if state.exists else ("", "{}")
+    if newest <= before:
+        return
+    quotes = rows[(rows["landing"] == newest) & rows["carrier_out"].notna()].drop_duplicates("quote_id")
+    by_carrier = quotes.groupby("carrier_out")["min_price"].agg(["size", "count", "sum"])
+    now = {carrier: [int(n), int(priced), float(total)] for carrier, n, priced, total in by_carrier.itertuples()}
+    state.update((newest, json.dumps(now)))
+    old, none = json.loads(held), [0, 0, 0.0]
+    changes = [(c, *(a - b for a, b in zip(now.get(c, none), old.get(c, none)))) for c in {**old, **now}]
+    yield pd.DataFrame(changes, columns=["carrier_out", *TOTALS])
+
+
+def total_changes(stream: DataFrame) -> DataFrame:
+    """Changes in the totals by carrier as landings stream in."""
+    landing = F.concat_ws(" ", F.coalesce(F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("-")), F.lpad(F.col("attempt").cast("string"), 10, "0"))
+    quotes = decode_landings(stream).where(has_answer()).select("request_id", landing.alias("landing"), "quote_id", "carrier_out", "min_price")
+    return quotes.groupBy("request_id").applyInPandasWithState(
+        replace_landing, STATS_SCHEMA, "landing string, carriers string", "update", GroupStateTimeout.NoTimeout
     )
-    write_version(merged.where(F.col("n_quotes") > 0), stats_dir, version=batch_id + 1)
 
 
-def start_carrier_stats(stream: DataFrame, log_dir: str, stats_dir: str, checkpoint: str) -> StreamingQuery:
-    """Start the stream that keeps the ingest log and the carrier statistics up to date."""
+def add_changes(changes: DataFrame, batch_id: int, stats_dir: str) -> None:
+    """The next version of the totals: the one before this batch with its ``changes``."""
+    spark = changes.sparkSession
+    base = read_version(spark, stats_dir, batch_id) if batch_id else None
+    both = changes if base is None else base.unionByName(changes)
+    totals = both.groupBy("carrier_out").agg(*[F.sum(c).alias(c) for c in TOTALS])
+    write_version(totals.where("n_quotes > 0"), stats_dir, version=batch_id + 1)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, batch_id, log_dir)
-        update_stats(df.sparkSession, batch_id, log_dir, stats_dir)
 
-    return (
-        stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+def start_carrier_stats(stream: DataFrame, stats_dir: str, checkpoint: str) -> StreamingQuery:
+    """Start the stream that keeps the carrier statistics up to date; it stops once every present file is read."""
+    writer = total_changes(stream).writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda df, batch_id: add_changes(df, batch_id, stats_dir))
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def carrier_stats(spark: SparkSession, stats_dir: str) -> DataFrame:
@@ -87,19 +84,12 @@ def carrier_stats(spark: SparkSession, stats_dir: str) -> DataFrame:
 def stream_carrier_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landing log of ``folder`` and return the running per-carrier statistics at the end."""
     base = new_path(spark, "stream_carrier_stats")
-    query = start_carrier_stats(response_stream(spark, table_glob(folder, "quote_responses")), f"{base}/log",
-                                f"{base}/stats", f"{base}/checkpoint")
+    query = start_carrier_stats(response_stream(spark, table_glob(folder, "quote_responses")), f"{base}/stats", f"{base}/checkpoint")
     query.awaitTermination()
     return carrier_stats(spark, f"{base}/stats")
 
 
-def _stats_sql() -> str:
-    from farelens.plans.landing import INGEST_TIDY_QUOTES_SQL
-
-    return f"""
+STREAM_CARRIER_PRICE_STATS_SQL = f"""
 SELECT carrier_out, CAST(count(*) AS BIGINT) AS n_quotes, avg(min_price) AS mean_price
 FROM ({INGEST_TIDY_QUOTES_SQL}) WHERE carrier_out IS NOT NULL GROUP BY carrier_out
 """
-
-
-STREAM_CARRIER_PRICE_STATS_SQL = _stats_sql()

@@ -1,11 +1,11 @@
 """Landings per hour of fetch time and status, counted as the landing log streams in.
 
-Exact repeated rows are dropped with streaming de-duplication, and hourly
-windows are counted by a stateful aggregation; a watermark of seven days keeps
-both states bounded while still counting rows that arrive up to seven days
-late in their own hour.  Each micro-batch emits the windows it changed
-(update mode) and a sink appends them under the batch id; the final count of
-a window is its value from the latest batch that touched it.
+A landing may arrive months after later ones, so no bound on lateness decides
+what counts.  Each micro-batch appends the keys of its landings to a log, by
+day of fetch time, and counts again the days that it touched, from that log.
+Copies therefore count once, however far apart they arrive, and a batch reads
+its own days only, whatever else was landed before.  A replayed batch appends
+equal keys and comes to equal counts.
 """
 
 from __future__ import annotations
@@ -15,51 +15,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelens.runtime import new_path
-from farelens.streaming.ingest import response_stream, table_glob
+from farelens.streaming.ingest import _read_log, response_stream, table_glob
 
-LATENESS = "7 days"
+LANDING = ["request_id", "attempt", "fetched_at", "status"]
+COUNTS_SCHEMA = "window_start timestamp_ntz, status int, n_landings bigint, batch bigint"
 
 
-def hourly_counts(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming count of distinct landings per one-hour window of ``fetched_at`` and status.
+def count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Log the landings of one micro-batch and write the new counts of the days that it touched."""
+    spark, log = batch.sparkSession, f"{out_dir}/landings"
+    landings = batch.select(*LANDING, F.to_date("fetched_at").alias("day")).distinct().persist()
+    days = [r["day"] for r in landings.select("day").distinct().collect()]
+    if days:
+        landings.write.mode("append").partitionBy("day").parquet(log)
+        kind = "request_id bigint, attempt int, fetched_at timestamp_ntz, status int, day date"
+        touched = spark.read.schema(kind).parquet(log).where(F.col("day").isin([d for d in days if d]) | (F.lit(None in days) & F.col("day").isNull()))
+        hour = F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("window_start")
+        counts = touched.select(*LANDING).distinct().groupBy(hour, "status").agg(F.count(F.lit(1)).alias("n_landings"))
+        counts.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out_dir}/counts")
+    landings.unpersist()
 
-    ``fetched_at`` has no time zone, while watermarks need an instant, so the
-    watermark runs on the instant of the session's zone and the hour is taken
-    from the zone-free value itself.  Grouping by both keeps every output hour
-    exact in any session zone; a zone with a fractional offset splits an hour
-    over two windows, which ``final_counts`` adds back together.
-    """
-    landings = stream.select(
-        "request_id", "attempt", "status", F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("window_start"),
-        F.col("fetched_at").cast("timestamp").alias("event_time"),
-    ).withWatermark("event_time", lateness)
-    distinct = landings.dropDuplicates(["request_id", "attempt", "event_time"])
-    return distinct.groupBy(F.window("event_time", "1 hour").alias("w"), "window_start", "status").agg(
-        F.count(F.lit(1)).alias("n_landings")
-    )
 
-
-def start_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str, lateness: str = LATENESS) -> StreamingQuery:
-    """Start the counting stream; updated windows go to ``out_dir`` per batch id."""
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(F.col("w.start").alias("event_window"), "window_start", "status",
-                         F.col("n_landings").cast("bigint"))
-        # A replayed batch appends equal rows; the final view keeps one value per batch.
-        rows.write.mode("append").parquet(f"{out_dir}/batch={batch_id:010d}")
-
-    return (
-        hourly_counts(stream, lateness).writeStream.outputMode("update").foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+def start_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Start the counting stream; it stops once every present file is read."""
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: count_batch(df, batch_id, out_dir))
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def final_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each window's count from the latest batch that updated it."""
-    updates = spark.read.parquet(out_dir)
-    latest = F.max(F.struct("batch", "n_landings")).alias("u")
-    per_window = updates.groupBy("event_window", "window_start", "status").agg(latest)
-    return per_window.groupBy("window_start", "status").agg(F.sum("u.n_landings").cast("bigint").alias("n_landings"))
+    """Each hour's count from the latest batch that counted its day."""
+    updates = _read_log(spark, f"{out_dir}/counts", COUNTS_SCHEMA)
+    return updates.groupBy("window_start", "status").agg(F.max_by("n_landings", "batch").alias("n_landings"))
 
 
 def stream_hourly_landing_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from farelens.plans.landing import current_tidy_quotes
+from farelens.plans.landing import current_tidy_quotes, decode_landings
+from farelens.plans.trips import priced_quotes
 from farelens.sources.tables import quote_responses
 from farelens.streaming.carrier_stats import carrier_stats, start_carrier_stats
 from farelens.streaming.ingest import current_table, response_stream, start_ingest
 from farelens.streaming.landing_counts import final_counts, start_hourly_counts
+from farelens.streaming.price_alerts import TRIP, raised_alerts, start_price_alerts
 from tests.oracle import _norm
 
 
@@ -37,8 +39,8 @@ def _run_in_two_phases(spark, paths, start):
     for p in paths[: len(paths) // 2]:
         os.symlink(p, os.path.join(source, os.path.basename(p)))
     start(response_stream(spark, source + "/*", max_files_per_trigger=1)).awaitTermination()
-    for p in paths[len(paths) // 2:]:
-        os.symlink(p, os.path.join(source, os.path.basename(p)))
+    for i, p in enumerate(paths[len(paths) // 2:]):
+        os.symlink(p, os.path.join(source, f"later-{i}"))
     start(response_stream(spark, source + "/*", max_files_per_trigger=1)).awaitTermination()
 
 
@@ -53,7 +55,7 @@ def test_stream_ingest_restarts(spark, odd):
 def test_stream_carrier_stats_restarts(spark, odd):
     paths = _chunks(spark, odd)
     base = tempfile.mkdtemp(prefix="run-")
-    _run_in_two_phases(spark, paths, lambda s: start_carrier_stats(s, base + "/log", base + "/stats", base + "/ckpt"))
+    _run_in_two_phases(spark, paths, lambda s: start_carrier_stats(s, base + "/stats", base + "/ckpt"))
     tidy = current_tidy_quotes(quote_responses(spark, odd)).where(F.col("carrier_out").isNotNull())
     expected = tidy.groupBy("carrier_out").agg(F.count(F.lit(1)).alias("n"), F.avg("min_price").alias("m")).collect()
     got = {r["carrier_out"]: (r["n_quotes"], r["mean_price"]) for r in carrier_stats(spark, base + "/stats").collect()}
@@ -66,8 +68,22 @@ def test_stream_carrier_stats_restarts(spark, odd):
 def test_stream_hourly_counts_restart(spark, odd):
     paths = _chunks(spark, odd)
     base = tempfile.mkdtemp(prefix="run-")
-    _run_in_two_phases(spark, paths, lambda s: start_hourly_counts(s, base + "/counts", base + "/ckpt", "3650 days"))
+    _run_in_two_phases(spark, paths, lambda s: start_hourly_counts(s, base + "/counts", base + "/ckpt"))
     log = quote_responses(spark, odd).select("request_id", "attempt", "fetched_at", "status").distinct()
     expected = log.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start"), "status").agg(
         F.count(F.lit(1)).alias("n_landings"))
     assert _bag(final_counts(spark, base + "/counts").collect()) == _bag(expected.collect())
+
+
+def test_price_alerts_restart(spark, sf0001):
+    paths = _chunks(spark, sf0001)
+    base = tempfile.mkdtemp(prefix="run-")
+    lowest = priced_quotes(spark, sf0001).groupBy(*TRIP).agg(F.min("min_price").alias("archive_price"))
+    _run_in_two_phases(spark, [*paths, paths[0]], lambda s: start_price_alerts(s, lowest, base + "/alerts", base + "/ckpt"))
+    got = {(r["request_id"], r["attempt"], r["quote_id"]): r for r in raised_alerts(spark, base + "/alerts").collect()}
+    known = {tuple(r[c] for c in TRIP): r["archive_price"] for r in lowest.collect()}
+    landed = decode_landings(quote_responses(spark, sf0001)).where("is_quote").distinct().collect()
+    below = {(r["request_id"], r["attempt"], r["quote_id"]): known[trip] - r["min_price"] for r in landed
+             if (trip := tuple(r[c] for c in TRIP)) in known and r["min_price"] and 0 < r["min_price"] < known[trip]}
+    assert below and {k: r["saving"] for k, r in got.items()} == below
+    assert raised_alerts(spark, base + "/alerts").count() == len(below)
