@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_RUN = "[ \\t-\\r]+"
 
 
+def spare_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` made longer than any column of ``df``, so that helper columns cannot clash with its own."""
+    return [name + "_" * max((len(c) for c in df.columns), default=0) for name in names]
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -6,7 +6,8 @@ tokenizer, read once on Spark's driver, so executors need no local files.
 Byte-level vocabularies spell tokens in stand-in characters, one per byte.
 Texts are cut by the split pattern and each cut is encoded by the
 ``tokenizers`` library.  Words repeat, so a worker remembers the ids of the
-words it has met, and most of a text costs one dictionary access per word.
+words it has met, up to a fixed amount of memory, and most of a text costs one
+dictionary access per word.
 
 Ids travel as binary columns of little-endian unsigned 32-bit integers.
 """
@@ -18,6 +19,7 @@ import functools
 import os
 import re
 import struct
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,11 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct words that one worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 1_000_000
+# Memory (bytes) for the words that one worker remembers before it starts afresh, and the longest one it remembers.
+REMEMBERED = 200_000_000
+LONGEST_REMEMBERED = 64
+# What the dictionary itself takes for a word, about.
+ENTRY = 100
 
 
 def byte_characters() -> list[str]:
@@ -90,6 +95,7 @@ class Codec:
         white = SPLIT_PATTERN.replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}")
         self.cuts = regex.compile(white).findall
         self.known: dict[str, bytes] = {}
+        self.taken = 0  # bytes
         of_char = {c: b for b, c in enumerate(chars)}
         vocabulary = tokenizer.get_vocab()
         self.token_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -100,12 +106,16 @@ class Codec:
 
     def learn(self, chunk: str) -> bytes:
         """Encode a chunk not seen before: each cut in stand-in characters, by the library."""
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
         ids = []
         for cut in self.cuts(chunk):
             ids += [t.id for t in self.tokenize(cut.encode().decode("latin-1").translate(self.char_of_byte))]
-        packed = self.known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(chunk) <= LONGEST_REMEMBERED:  # longer ones, such as texts without spaces, hardly come again
+            self.taken += sys.getsizeof(chunk) + sys.getsizeof(packed) + ENTRY
+            if self.taken > REMEMBERED:
+                self.known.clear()
+                self.taken = 0
+            self.known[chunk] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.arrays import bind
+from farelens.llm.arrays import bind, spare_names
 from farelens.runtime import land
 
 WINDOW = 3
@@ -60,24 +60,25 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
     Two windows count as equal if their 64-bit hashes are.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
+    key, found, left = spare_names(documents, "key", "spans", "kept")
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
     windows = land(
-        keyed.select("_key", F.col("doc_id").alias("_doc"), F.inline(line_windows(lines))), "line_windows"
+        keyed.select(F.col(key).alias("_key"), F.col("doc_id").alias("_doc"), F.inline(line_windows(lines))), "line_windows"
     )
     place = F.struct("_doc", "_key", "start")
     repeated = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(~F.col("first").eqNullSafe(F.col("last")))
     later = windows.join(repeated.select("hash", "first"), "hash").where(~place.eqNullSafe(F.col("first")))
-    spans = later.groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
+    spans = later.groupBy(F.col("_key").alias(key)).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias(found))
 
-    kept = bind(lines, lambda x: without_spans(x, F.col("_spans")))
+    kept = bind(lines, lambda x: without_spans(x, F.col(found)))
     return (
-        keyed.join(spans, "_key", "left")
-        .withColumn("_kept", F.when(F.col("_spans").isNotNull(), kept))
+        keyed.join(spans, key, "left")
+        .withColumn(left, F.when(F.col(found).isNotNull(), kept))
         .select(
             *[documents[c] for c in documents.columns if c not in ("text", "n_lines", "n_removed")],
-            F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")).alias("text"),
+            F.when(F.col(left).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
             F.size(lines).alias("n_lines"),
-            F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).alias("n_removed"),
+            F.coalesce(F.size(lines) - F.size(left), F.lit(0)).alias("n_removed"),
         )
     )
 

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.arrays import words_of
+from farelens.llm.arrays import spare_names, words_of
 from farelens.runtime import land
 
 WINDOW = 50
@@ -172,12 +172,13 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         kinds = {"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()}
         return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds.values())], list(kinds))
 
-    found = repeats(documents, window).withColumnRenamed("spans", "_spans")
+    spans, parts = spare_names(documents, "spans", "cut")
+    found = repeats(documents, window).withColumnRenamed("spans", spans)
     others = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
     return (
         documents.join(found, "doc_id", "left")
-        .select(*others, cut(F.col("text").cast("binary"), F.col("_spans")).alias("_cut"))
-        .select(*others, F.col("_cut.text").cast("string").alias("text"), "_cut.n_words", "_cut.n_removed")
+        .select(*others, cut(F.col("text").cast("binary"), F.col(spans)).alias(parts))
+        .select(*others, F.col(parts)["text"].cast("string").alias("text"), F.col(parts)["n_words"].alias("n_words"), F.col(parts)["n_removed"].alias("n_removed"))
     )
 
 

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.llm.arrays import spare_names
 from farelens.llm.components import components
 from farelens.runtime import land
 
@@ -175,5 +176,6 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """The first document, by doc_id, of each group of near-duplicates; copies of that row stay with it."""
-    first = near_groups(documents, shingle, max_bits).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first"))
-    return documents.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    [own] = spare_names(documents, "first")
+    first = near_groups(documents, shingle, max_bits).where("doc_id <=> component_id").select(F.col("doc_id").alias(own))
+    return documents.join(first, F.col("doc_id").eqNullSafe(F.col(own)), "left_semi")

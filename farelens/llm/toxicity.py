@@ -29,7 +29,9 @@ from farelens.runtime import land
 
 # Labelled documents of either kind that a lexicon is learned from, picked by the hash of their id.
 LEARNED_FROM = 6_000
+# Letters of a term.  Beginnings of fewer letters are shared by too many unlike words.
 SHORTEST, LONGEST = 4, 9
+# Terms, and exception phrases, of a lexicon at most; it is sent to every task.
 MOST_TERMS = 5_000
 THRESHOLD = 0.3
 # Share of toxic documents among those with a term that the term must reach.
@@ -88,13 +90,22 @@ def _automaton(terms: tuple[tuple[str, float], ...], exceptions: tuple[str, ...]
 def weigh(text: str | None, automaton: ahocorasick.Automaton) -> float:
     """Summed weight of the terms in ``text`` that stand in no exception phrase."""
     hits: dict[int, float] = {}
-    harmless: list[tuple[int, int]] = []
+    harmless: dict[int, int] = {}  # where phrases begin and end
     for end, (length, weight) in automaton.iter(f" {' '.join((text or '').translate(FOLD).split())} "):
         if weight is None:
-            harmless.append((end - length, end))
+            harmless[end - length] = end  # the longest phrase from there comes last
         else:
             hits[end - length] = max(weight, hits.get(end - length, 0.0))
-    return sum(w for at, w in hits.items() if not any(a <= at < b for a, b in harmless))
+    if not harmless:
+        return sum(hits.values())
+    total, safe_until, begins = 0.0, 0, iter([*sorted(harmless), math.inf])
+    begin = next(begins)
+    for at in sorted(hits):
+        while begin <= at:
+            safe_until = max(safe_until, harmless[begin])
+            begin = next(begins)
+        total += hits[at] if at >= safe_until else 0.0
+    return total
 
 
 def weights_found(text: Column, which: Column, lexicons: list[Lexicon]) -> Column:
@@ -113,7 +124,8 @@ def weights_found(text: Column, which: Column, lexicons: list[Lexicon]) -> Colum
 def toxicity(text: Column, lexicon: Lexicon) -> Column:
     """Score of each text: 0 without terms, towards 1 the more weight it has for its length.
 
-    Null, empty and very short texts are scored like others.
+    Null, empty and very short texts are scored like others, and repeated rows
+    alike.  Very long texts take time in proportion to their length.
     """
     length = F.length(F.coalesce(text, F.lit("")))
     share = weights_found(text, F.lit(0), [lexicon]) / (1 + length / lexicon.typical_length) / lexicon.enough
@@ -128,6 +140,11 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     weight is its log-odds.  Pairs of words that hold a term but occur in clean
     documents mostly become exceptions.
 
+    Terms have ``SHORTEST`` letters or more, so shorter words are never terms.
+    If there are more than ``MOST_TERMS`` terms or phrases, those of the largest
+    weight, or of the most documents, are taken.  An empty table gives an empty
+    lexicon, by which every text scores 0.
+
     Terms are counted once by fold, so a lexicon that leaves out a fold costs no further pass.
     """
 

@@ -162,8 +162,8 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(
         "vec_id",
         F.aggregate(away, F.lit(0).cast("long"), lambda total, d: total + d * d).alias("deviation"),
-        F.posexplode("whitened").alias("place", "whitened"),
-    ).select(
+        "whitened",
+    ).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(learned.n).cast("long").alias("n"),
