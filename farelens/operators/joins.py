@@ -1,4 +1,4 @@
-"""Equi-joins of the quote data: dimensions within a response, frequency filters, lookups."""
+"""Joins that keep frequent values or add what was resolved once per key."""
 
 from __future__ import annotations
 
@@ -18,38 +18,6 @@ def keep_frequent(df: DataFrame, key: str, more_than: int = 50) -> DataFrame:
     return df.join(frequent, on=key, how="left_semi")
 
 
-def join_places(quotes: DataFrame, places: DataFrame, place_key: str = "destination_id") -> DataFrame:
-    """Left join each quote to the place of its own response.
-
-    ``places`` has ``request_id, place_id`` plus place columns and at most one
-    row per key.  The response id is part of the key: place ids are only
-    meaningful within one response, and a global join would multiply rows.
-    """
-    right = places.withColumnRenamed("place_id", place_key)
-    return quotes.join(right, on=["request_id", place_key], how="left")
-
-
-def join_carriers(quotes: DataFrame, carriers: DataFrame, out_id: str = "carrier_out_id",
-                  in_id: str = "carrier_in_id") -> DataFrame:
-    """Left join the carrier dimension twice, once per leg, within the same response.
-
-    ``carriers`` has ``request_id, carrier_id, name`` with at most one row per
-    key.  Both legs are renamed before joining so the two copies never clash.
-    """
-    outbound = carriers.select("request_id", F.col("carrier_id").alias(out_id), F.col("name").alias("carrier_out"))
-    inbound = carriers.select("request_id", F.col("carrier_id").alias(in_id), F.col("name").alias("carrier_in"))
-    return quotes.join(outbound, on=["request_id", out_id], how="left").join(inbound, on=["request_id", in_id], how="left")
-
-
-def join_distances(quotes: DataFrame, distances: DataFrame, key: str = "iata") -> DataFrame:
-    """Left join an airport lookup (``key``, ``distance_km``, ...) to the quotes.
-
-    The lookup has one row per airport, so it is tiny next to the quotes;
-    Spark broadcasts it by its measured size.  A NULL key matches nothing.
-    """
-    return quotes.join(distances, on=key, how="left")
-
-
 def enrich_by_key(df: DataFrame, key: str, resolver) -> DataFrame:
     """Resolve each distinct non-NULL ``key`` once and left-join the answers back.
 

@@ -1,46 +1,17 @@
-"""Projections, filters, reshaping, sorts and unions over any DataFrame."""
+"""Projections, ranges, reshaping, sorts and ranks over any DataFrame."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def select_by_name(df: DataFrame, contains: str) -> DataFrame:
-    """Columns whose name contains ``contains``, case-sensitively, in table order."""
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if contains in c])
-
-
-def select_by_type(df: DataFrame, types: Iterable[type]) -> DataFrame:
-    """Columns whose Spark type is an instance of one of ``types``."""
-    types = tuple(types)
-    return df.select(*[F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, types)])
-
-
 def project(df: DataFrame, cols: list[str]) -> DataFrame:
     """Keep the named columns, in the order given."""
     return df.select(*cols)
 
 
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Remove the named columns."""
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns by ``{old: new}``."""
-    return df.withColumnsRenamed(mapping)
-
-
-def filter_value(df: DataFrame, col: str, value, negate: bool = False) -> DataFrame:
-    """Rows whose ``col`` equals ``value`` (NULL-safe), or all other rows with ``negate``."""
-    cond = F.col(col).eqNullSafe(F.lit(value))
-    return df.where(~cond if negate else cond)
-
-
 def filter_range(df: DataFrame, col: str, above=None, below=None) -> DataFrame:
     """Rows with ``above < col < below``; both bounds strict and optional."""
     c = F.col(col)
@@ -52,11 +23,6 @@ def filter_range(df: DataFrame, col: str, above=None, below=None) -> DataFrame:
     return df.where(cond)
 
 
-def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows with a NULL (or NaN) in any of ``cols``."""
-    return df.dropna(subset=cols)
-
-
 def is_missing(df: DataFrame, name: str) -> Column:
     """NULL test that also treats floating NaN as missing."""
     c = F.col(f"`{name}`")
@@ -66,24 +32,11 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
-def rows_with_missing(df: DataFrame) -> DataFrame:
-    """Rows in which at least one column is missing."""
-    cond = F.lit(False)
-    for name in df.columns:
-        cond = cond | is_missing(df, name)
-    return df.where(cond)
-
-
 def melt(df: DataFrame, ids: list[str], values: list[str], variable: str = "variable", value: str = "value") -> DataFrame:
     """Wide to long: one row per id combination and value column."""
     return df.unpivot(ids, values, variable, value)
 
 
-def transform_columns(df: DataFrame, cols: list[str], fn: Callable[[Column], Column]) -> DataFrame:
-    """Apply one Column function to each of ``cols``, keeping their names."""
-    return df.withColumns({c: fn(F.col(c)) for c in cols})
-
-
 def sort_rows(df: DataFrame, by: list[str], ascending: bool | list[bool] = True) -> DataFrame:
     """Full sort with missing values last in both directions."""
     if isinstance(ascending, bool):
@@ -129,17 +82,6 @@ def rank_rows(df: DataFrame, by: str, tie_key: str, rank_col: str = "rank", desc
     return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def union_batches(frames: Iterable[DataFrame | None]) -> DataFrame:
-    """Bag union by column name; columns absent from a batch become NULL, None batches are skipped."""
-    frames = [f for f in frames if f is not None]
-    if not frames:
-        raise ValueError("no batches to union")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def skip_empty(df: DataFrame, array_col: str) -> DataFrame:
     """Rows whose array ``array_col`` has at least one element (NULL arrays are skipped too)."""
     return df.where(F.coalesce(F.size(F.col(array_col)), F.lit(0)) > 0)
