@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_frequent(df: DataFrame, key: str, more_than: int = 50) -> DataFrame:
+def keep_frequent(df: DataFrame, key: str, more_than: int = 50, copies: str | None = None) -> DataFrame:
     """Rows whose non-NULL ``key`` occurs in more than ``more_than`` rows (strictly).
 
+    ``copies`` names a column that says how many rows each row stands for.
+
     Written as a grouped count and a left semi join rather than a count window:
     a window would send every row of a popular key to one task, while the
     count is combined map-side and the surviving keys form a small table that
     adaptive execution broadcasts once it has measured it.
     """
-    frequent = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > more_than).select(key)
+    rows = F.count(F.lit(1)) if copies is None else F.sum(copies)
+    frequent = df.where(F.col(key).isNotNull()).groupBy(key).agg(rows.alias("n")).where(F.col("n") > more_than).select(key)
     return df.join(frequent, on=key, how="left_semi")
 
 

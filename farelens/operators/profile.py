@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,6 +121,32 @@ def group_median_count(df: DataFrame, key: str, value: str, counted: str | None
     )
 
 
+def group_median_of_distinct(df: DataFrame, key: str, value: str, median_name: str, count_name: str = "n_quotes",
+                             accuracy: int = 10000) -> DataFrame:
+    """Exact median of ``value`` and row count per non-NULL ``key``, for values that hardly ever repeat.
+
+    Counting every distinct value would gather a whole group in one task.  So
+    a sketch first finds two values close to either side of each median.  The
+    rows below them are only counted, those above are left out, and the few in
+    between are sorted.  Rows without a ``value`` do not count.  ``df`` is read
+    twice.
+    """
+    near = 5 / accuracy  # the sketch is off by one part in ``accuracy`` at most
+    rows = df.select(F.col(key).alias("key"), F.col(value).cast("double").alias("value")).dropna()
+    around = F.percentile_approx("value", [0.5 - near, 0.5 + near], accuracy)
+    groups = rows.groupBy("key").agg(around.alias("around"), F.count(F.lit(1)).alias("n"))
+    middle = F.when(F.col("value") >= F.col("around")[0], F.col("value"))
+    counted = (
+        rows.join(groups, "key").where(F.col("value") <= F.col("around")[1])
+        .groupBy("key", "n", middle.alias("value")).agg(F.count(F.lit(1)).alias("copies"))
+    )
+    # The rows below have no value here and come first.
+    up_to = F.sum("copies").over(Window.partitionBy("key").orderBy(F.col("value").asc_nulls_first()))
+    upper, lower = (F.min(F.when(reached, F.col("value"))) for reached in (F.col("up_to") * 2 > F.col("n"), F.col("up_to") * 2 >= F.col("n")))
+    medians = counted.withColumn("up_to", up_to).groupBy("key", "n").agg(((lower + upper) / 2).alias("median"))
+    return medians.select("key", "median", "n").toDF(key, median_name, count_name)
+
+
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Distinct values of ``col`` (NULL included once if present)."""
     return df.select(col).distinct()
@@ -288,12 +314,16 @@ def distinct_list(df: DataFrame, col: str, sep: str = ", ") -> Column:
     return F.array_join(F.sort_array(F.collect_set(col)), sep)
 
 
-def filter_funnel(stages: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Table shape after each labelled stage, numbered from 1, as one union of small counts."""
+def filter_funnel(stages: list[tuple[str, DataFrame]], n_columns: int, copies: str) -> DataFrame:
+    """Table shape after each labelled stage, numbered from 1, as one union of small sums.
+
+    Each row of a stage stands for as many rows of the table, which has
+    ``n_columns``, as its column ``copies`` says.
+    """
     parts = [
-        s.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
+        s.agg(F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("n_rows")).select(
             F.lit(i + 1).cast("int").alias("step"), F.lit(label).alias("stage"), "n_rows",
-            F.lit(len(s.columns)).cast("int").alias("n_columns"),
+            F.lit(n_columns).cast("int").alias("n_columns"),
         )
         for i, (label, s) in enumerate(stages)
     ]

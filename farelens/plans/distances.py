@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelens.functions.numbers import log_value
 from farelens.functions.text import COMMENT_PATTERN, ENTITIES, KM_PATTERN, PLAIN_DECIMAL_PATTERN, SCRIPT_PATTERN, STYLE_PATTERN, TAG_PATTERN
 from farelens.operators import profile
-from farelens.runtime import new_path
+from farelens.runtime import new_path, reuse
 from farelens.sources.files import LOOKUP_SCHEMA, read_lookup, write_lookup
 from farelens.sources.pages import airport_lookup, parse_pages
 from farelens.sources.tables import QUOTE_COLUMNS, distance_pages, distinct_quotes, fare_quotes
@@ -179,8 +179,8 @@ def price_per_km_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Median price per kilometre per destination country, from quotes with a resolved distance."""
     rows = enriched_quotes(spark, folder, write=False)
     rows = rows.where(F.col("country").isNotNull() & F.col("min_price").isNotNull() & (F.col("distance_km") > 0))
-    rows = rows.select("country", (F.col("min_price") / F.col("distance_km")).alias("price_per_km"))
-    return profile.group_median_count(rows, "country", "price_per_km", median_name="median_price_per_km")
+    rows = reuse(rows.select("country", (F.col("min_price") / F.col("distance_km")).alias("price_per_km")))
+    return profile.group_median_of_distinct(rows, "country", "price_per_km", "median_price_per_km")
 
 
 PRICE_PER_KM_BY_COUNTRY_SQL = f"""

@@ -135,10 +135,12 @@ FROM fare_quotes
 
 def filter_funnel(spark: SparkSession, folder: str, threshold: int = 50) -> DataFrame:
     """Table shape before and after the frequent-country and frequent-carrier filters."""
-    quotes = reuse(distinct_quotes(fare_quotes(spark, folder)))
-    countries = keep_frequent(quotes, "country", threshold)
-    carriers = keep_frequent(countries, "carrier_out", threshold)
-    return profile.filter_funnel([("all", quotes), ("frequent_countries", countries), ("frequent_carriers", carriers)])
+    by = ["country", "carrier_out"]
+    pairs = reuse(distinct_quotes(fare_quotes(spark, folder), by).groupBy(*by).agg(F.count(F.lit(1)).alias("copies")))
+    countries = keep_frequent(pairs, "country", threshold, "copies")
+    carriers = keep_frequent(countries, "carrier_out", threshold, "copies")
+    stages = [("all", pairs), ("frequent_countries", countries), ("frequent_carriers", carriers)]
+    return profile.filter_funnel(stages, len(QUOTE_COLUMNS), "copies")
 
 
 FILTER_FUNNEL_SQL = """
