@@ -27,19 +27,34 @@ TOTALS = ["n_quotes", "n_prices", "sum_price"]
 STATS_SCHEMA = "carrier_out string, n_quotes bigint, n_prices bigint, sum_price double"
 
 
+def missing(value: object) -> bool:
+    """Whether ``value`` is None or NaN."""
+    return value is None or value != value
+
+
 def replace_landing(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """The change in each carrier's totals when a request's newest landing replaces the one remembered.
 
     The state holds the landing's place in time and, as JSON, its totals by carrier.
     """
-    rows = pd.concat(parts)
-    newest = rows["landing"].max()
     before, held = state.get if state.exists else ("", "{}")
-    if newest <= before:
+    newest, quotes = before, {}
+    # Requests are many and small, so plain loops take a fraction of the time of data frame operations.
+    for part in parts:
+        for landing, quote, carrier, price in zip(*(part[c].tolist() for c in ("landing", "quote_id", "carrier_out", "min_price"))):
+            if landing > newest:
+                newest, quotes = landing, {}
+            if landing == newest != before and not missing(carrier):
+                quotes.setdefault(None if missing(quote) else quote, (carrier, price))
+    if newest == before:
         return
-    quotes = rows[(rows["landing"] == newest) & rows["carrier_out"].notna()].drop_duplicates("quote_id")
-    by_carrier = quotes.groupby("carrier_out")["min_price"].agg(["size", "count", "sum"])
-    now = {carrier: [int(n), int(priced), float(total)] for carrier, n, priced, total in by_carrier.itertuples()}
+    prices: dict[str, list[float | None]] = {}
+    for carrier, price in quotes.values():
+        prices.setdefault(carrier, []).append(price)
+    now = {}
+    for carrier, own in prices.items():
+        known = [p for p in own if not missing(p)]
+        now[carrier] = [len(own), len(known), float(sum(known))]
     state.update((newest, json.dumps(now)))
     old, none = json.loads(held), [0, 0, 0.0]
     changes = [(c, *(a - b for a, b in zip(now.get(c, none), old.get(c, none)))) for c in {**old, **now}]

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import timeit
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from farelens.plans.landing import current_tidy_quotes, decode_landings
 from farelens.plans.trips import priced_quotes
 from farelens.sources.tables import quote_responses
-from farelens.streaming.carrier_stats import carrier_stats, start_carrier_stats
+from farelens.streaming.carrier_stats import carrier_stats, replace_landing, start_carrier_stats
 from farelens.streaming.ingest import current_table, response_stream, start_ingest
 from farelens.streaming.landing_counts import final_counts, start_hourly_counts
 from farelens.streaming.price_alerts import TRIP, raised_alerts, start_price_alerts
@@ -87,3 +89,28 @@ def test_price_alerts_restart(spark, sf0001):
              if (trip := tuple(r[c] for c in TRIP)) in known and r["min_price"] and 0 < r["min_price"] < known[trip]}
     assert below and {k: r["saving"] for k, r in got.items()} == below
     assert raised_alerts(spark, base + "/alerts").count() == len(below)
+
+
+class HeldState:
+    """The remembered landing of one request, as the stream keeps it."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_a_landing_replaces_the_one_before_it_in_little_time():
+    """Made-up landings: the newer one counts, each quote once; that takes less time than two groupings of its rows."""
+    columns = ["landing", "quote_id", "carrier_out", "min_price"]
+    rows = [("a", 1, "X", 5.0), ("b", 1, "X", 7.0), ("b", 1, "X", 7.0), ("b", 2, "Y", None), ("b", 3, None, 9.0)]
+    state = HeldState()
+    [first] = replace_landing((1,), iter([pd.DataFrame(rows[:1], columns=columns)]), state)
+    assert first.values.tolist() == [["X", 1, 1, 5.0]]
+    [second] = replace_landing((1,), iter([pd.DataFrame(rows, columns=columns)]), state)
+    assert sorted(second.values.tolist()) == [["X", 0, 0, 2.0], ["Y", 1, 0, 0.0]]
+    assert list(replace_landing((1,), iter([pd.DataFrame(rows, columns=columns)]), state)) == []
+    many = pd.DataFrame([("a", i, "XYZ"[i % 3], 1.0) for i in range(100)], columns=columns)
+    group = lambda: many.groupby("carrier_out")["min_price"].agg(["size", "count", "sum"])
+    replace = lambda: list(replace_landing((1,), iter([many]), HeldState()))
+    assert min(timeit.repeat(replace, number=20, repeat=7)) < 2 * min(timeit.repeat(group, number=20, repeat=7))
