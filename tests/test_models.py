@@ -86,6 +86,22 @@ def test_one_feature_lasso_closed_form(spark):
     assert math.isclose(model.coefficients[0], expected, rel_tol=1e-4)
 
 
+def test_lasso_is_the_minimum(spark):
+    """No column's correlation with the errors exceeds the penalty, and those in use reach it; two columns are nearly equal."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(0, 1, (300, 6)) * [1, 1, 1, 1000, 0.1, 1]
+    x[:, 5] = x[:, 0] + 0.01 * x[:, 5]
+    y = x @ [1, 0, -2, 0.001, 3, 1] + rng.normal(0, 1, 300)
+    schema = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType())])
+    df = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x.tolist(), y)], schema)
+    alpha = 0.05
+    model = est.lasso(alpha).fit(df)
+    beta = np.array(model.coefficients)
+    pull = x.T @ (y - model.intercept - x @ beta) / len(y)
+    assert np.all(np.abs(pull) <= alpha * (1 + 1e-6))
+    assert np.allclose(pull[beta != 0], alpha * np.sign(beta[beta != 0]), rtol=1e-6)
+
+
 def small_rows(spark, labels, xs=None, on=None):
     """Rows with one numeric feature and two indicators (numbers 1 and 2), made up for the test."""
     n = len(labels)
