@@ -165,16 +165,35 @@ def test_quality_scores_tell_all_words_apart(spark, monkeypatch, common):
     texts = {i: " ".join([f"w{i}x{j}" for j in range(1000)] + made_up_words(200, i % 4).split() * 2) for i in range(40)}
     rows = [(i, text) for i, text in texts.items()] + [(3, texts[3])]
     trusted = spark.createDataFrame([(i,) for i in range(0, 40, 4)], "doc_id long")
-    n = Counter(w for _, text in rows for w in text.split())
-    t = Counter(w for i, text in rows if i % 4 == 0 for w in text.split())
+
+    def ngrams(text):
+        """Words, and the buckets of neighbouring ones."""
+        words = text.split()
+        pairs = [xxhash.xxh64_intdigest(b, xxhash.xxh64_intdigest(a, 42)) % quality.PAIR_BUCKETS for a, b in zip(words, words[1:])]
+        return words + pairs
+
+    n = Counter(w for _, text in rows for w in ngrams(text))
+    t = Counter(w for i, text in rows if i % 4 == 0 for w in ngrams(text))
     share = t.total() / n.total()
     got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string"), trusted).collect()
     assert len(got) == len(rows)
     for r in got:
-        ratios = [np.log((t[w] + quality.PRIOR_WORDS) / (n[w] * share + quality.PRIOR_WORDS)) for w in texts[r["doc_id"]].split()]
+        ratios = [np.log((t[w] + quality.PRIOR_WORDS) / (n[w] * share + quality.PRIOR_WORDS)) for w in ngrams(texts[r["doc_id"]])]
         assert r["score"] == pytest.approx(np.mean(ratios), abs=1e-6)
 
 
+def test_quality_scores_heed_word_order(spark):
+    # Made-up texts: trusted sentences, and the same words in scrambled order.
+    sentences = [made_up_words(12, 900 + i) for i in range(40)]
+    pick, rows = random.Random(7), []
+    for i in range(60):
+        text = " ".join(pick.sample(sentences, 20))
+        rows += [(i, text), (100 + i, " ".join(pick.sample(text.split(), 240)))]
+    trusted = spark.createDataFrame([(i,) for i in range(30)], "doc_id long")
+    score = {r["doc_id"]: r["score"] for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string"), trusted).collect()}
+    assert min(score[i] for i in range(30, 60)) > max(score[100 + i] for i in range(60)) + 0.1
+
+
 def test_simhash_groups_against_all_pairs(odd_documents):
     got = simhash.near_groups(odd_documents).collect()
     assert len(got) == odd_documents.count()
