@@ -158,6 +158,41 @@ def test_a_tree_splits_as_plain_search_does(spark):
     assert np.allclose(predictions(model, design), plain(np.ones(60, dtype=bool), 5, np.zeros(60)))
 
 
+def made_up_rows(spark, n=400):
+    rng = np.random.default_rng(6)
+    xs = rng.integers(0, 50, n).tolist()
+    on = [tuple(int(i) for i in (1, 2) if rng.random() < 0.4) for _ in xs]
+    return small_rows(spark, [float(x % 7 + 3 * (1 in o) + rng.normal()) for x, o in zip(xs, on)], xs, on)
+
+
+@pytest.mark.parametrize("kind", ["forest", "boosting"])
+def test_subtrees_grown_in_tasks_are_those_grown_level_by_level(spark, monkeypatch, kind):
+    _, shape, rows = made_up_rows(spark)
+    settings = ensembles.Settings(kind, 3, trees.Limits(depth=9, tried=2, leaf_rows=2, split_rows=5), rate=0.1)
+    fits = []
+    for together in (0, 60, 25_000):
+        monkeypatch.setattr(trees, "ROWS_TOGETHER", together)
+        fits.append(ensembles.fit_ensembles(rows, shape, settings, [None, 0]))
+    for a, *others in zip(*([r.tree for m in fit for r in m.rounds] for fit in fits)):
+        assert len(a.feature) > 10
+        for b in others:
+            assert all(np.array_equal(p, q) for p, q in zip(a[:3], b[:3])) and np.allclose(a.values, b.values)
+
+
+def test_a_deep_tree_takes_few_jobs(spark):
+    """Small nodes are split to the end in one job, not in one for each level."""
+    _, shape, rows = made_up_rows(spark)
+    rows.persist().count()
+    settings = ensembles.Settings("boosting", 5, trees.Limits(depth=8, tried=3), rate=0.1)
+    spark.sparkContext.setJobGroup("deep-trees", "five trees of eight levels")
+    try:
+        ensembles.fit_ensembles(rows, shape, settings, [None])
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("deep-trees")) <= 5 * 3
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        rows.unpersist()
+
+
 def test_adaboost_ends_with_a_perfect_tree(spark):
     design, shape, rows = small_rows(spark, [1, 1, 7, 7])
     [model] = ensembles.fit_ensembles(rows, shape, ensembles.ADABOOST, [None])
