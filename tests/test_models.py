@@ -193,6 +193,23 @@ def test_a_deep_tree_takes_few_jobs(spark):
         rows.unpersist()
 
 
+def jobs_of(spark, name, fit):
+    """The result of ``fit()`` and the number of Spark jobs that it took."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        return fit(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_trees_that_fit_in_a_task_grow_in_one_job(spark):
+    """One job counts the rows of each fit, and one grows the whole forest."""
+    _, shape, rows = made_up_rows(spark)
+    settings = ensembles.Settings("forest", 12, trees.Limits(depth=30, tried=2, leaf_rows=2, split_rows=5))
+    fits, jobs = jobs_of(spark, "small-forest", lambda: ensembles.fit_ensembles(rows, shape, settings, [None, 0]))
+    assert [len(m.rounds) for m in fits] == [12, 12] and jobs <= 2
+
+
 def test_adaboost_ends_with_a_perfect_tree(spark):
     design, shape, rows = small_rows(spark, [1, 1, 7, 7])
     [model] = ensembles.fit_ensembles(rows, shape, ensembles.ADABOOST, [None])
