@@ -210,6 +210,19 @@ def test_trees_that_fit_in_a_task_grow_in_one_job(spark):
     assert [len(m.rounds) for m in fits] == [12, 12] and jobs <= 2
 
 
+def test_adaboost_trees_take_one_pass_for_all_levels(spark, monkeypatch):
+    """They are those grown level by level, with about half as many jobs."""
+    _, shape, rows = made_up_rows(spark)
+    settings = ensembles.ADABOOST._replace(rounds=12)
+    fit = lambda: ensembles.fit_ensembles(rows, shape, settings, [None, 0])
+    fast, jobs = jobs_of(spark, "known-splits", fit)
+    monkeypatch.setattr(ensembles, "MOST_LEVELS", 0)
+    for a, b in zip(*([r for m in fits for r in m.rounds] for fits in (fast, fit()))):
+        assert all(np.array_equal(p, q) for p, q in zip(a.tree[:3], b.tree[:3]))
+        assert np.allclose(a.tree.values, b.tree.values) and math.isclose(a.weight, b.weight)
+    assert [len(m.rounds) for m in fast] == [12, 12] and jobs <= 3 * 12
+
+
 def test_adaboost_ends_with_a_perfect_tree(spark):
     design, shape, rows = small_rows(spark, [1, 1, 7, 7])
     [model] = ensembles.fit_ensembles(rows, shape, ensembles.ADABOOST, [None])
